@@ -12,6 +12,12 @@ from pyspark.sql import functions as F
 from partpulse.functions.text import fold_name
 
 
+def first_stored_order() -> F.Column:
+    """Order key of stored category rows: earliest ``found_at`` (unknown last),
+    then smallest ``doc_id``."""
+    return F.struct(F.col("found_at").isNull(), F.col("found_at"), F.col("doc_id"))
+
+
 def category_urls(categories: DataFrame, manufacturer: str | None = None) -> DataFrame:
     """Stored category rows of one manufacturer (or all); duplicates kept."""
     df = categories if manufacturer is None else categories.where(F.col("manufacturer") == manufacturer)
@@ -41,8 +47,9 @@ def remove_manufacturers(registry: DataFrame, names) -> DataFrame:
 
 def dedupe_categories(categories: DataFrame) -> DataFrame:
     """One row per (manufacturer, name): the first stored (earliest ``found_at``,
-    then smallest ``doc_id``), with the number of stored copies."""
-    first = F.min_by(F.struct("doc_id", "url", "num_of_products"), F.struct("found_at", "doc_id"))
+    then smallest ``doc_id``; an unknown ``found_at`` comes last), with the
+    number of stored copies."""
+    first = F.min_by(F.struct("doc_id", "url", "num_of_products"), first_stored_order())
     return (categories.groupBy("manufacturer", "name")
             .agg(first.alias("_f"), F.count(F.lit(1)).alias("copies"))
             .select("manufacturer", "name", "_f.doc_id", "_f.url", "_f.num_of_products", "copies"))

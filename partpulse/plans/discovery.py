@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.operators import extract as ex
-from partpulse.operators.registry import new_categories
+from partpulse.operators.registry import first_stored_order, new_categories
 
 FOUND_COLUMNS = ["snap_id", "link_pos", "manufacturer", "name", "url", "num_of_products"]
 
@@ -50,7 +50,7 @@ def category_count_changes(snapshots: DataFrame, manufacturers: DataFrame,
               .agg(F.max_by("num_of_products", F.struct("captured_at", "snap_id", "link_pos"))
                    .alias("found_count")))
     stored = (categories.groupBy("manufacturer", "name")
-              .agg(F.min_by("num_of_products", F.struct("found_at", "doc_id")).alias("stored_count")))
+              .agg(F.min_by("num_of_products", first_stored_order()).alias("stored_count")))
     return (stored.join(latest, ["manufacturer", "name"])
             .select("manufacturer", "name", "stored_count", "found_count",
                     (F.col("found_count") - F.col("stored_count")).alias("change")))
