@@ -23,6 +23,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType,
 
 from partpulse.functions.dates import chart_day
 from partpulse.functions.text import clean_text, parse_count
+from partpulse.sources.tables import spread_pages
 
 # Class of the result cells on a manufacturer search page.
 SEARCH_CELL_CLASS = "MuiTableCell-root MuiTableCell-body jss123"
@@ -246,7 +247,10 @@ def _page_reader(reader, schema):
 
 
 def _read_pages(pages: DataFrame, reader, schema) -> DataFrame:
-    return pages.select(*_PAGE_IN).mapInArrow(_page_reader(reader, schema), schema)
+    pages = pages.select(*_PAGE_IN)
+    if not pages.isStreaming:
+        pages = spread_pages(pages)
+    return pages.mapInArrow(_page_reader(reader, schema), schema)
 
 
 def read_search_pages(pages: DataFrame) -> DataFrame:
@@ -353,6 +357,9 @@ def extract_demand_series(chart_pages: DataFrame) -> DataFrame:
     body_from = start + F.lit(len(CHART_START))
     end = F.expr(f"locate('{CHART_END}', html, locate('{CHART_START}', html) + {len(CHART_START)})")
     payload = F.when((start > 0) & (end > 0), html.substr(body_from, end - body_from))
+    if not chart_pages.isStreaming:
+        chart_pages = spread_pages(chart_pages.select("snap_id", "crawl_id", "subject", "seq",
+                                                      "captured_at", "html"))
     pages = chart_pages.select("snap_id", "crawl_id", F.col("subject").alias("part_id"), "seq",
                                "captured_at",
                                F.regexp_extract_all(payload, F.lit(r"\{[^{}]*\}"), 0).alias("_recs"))

@@ -46,6 +46,17 @@ def read_snapshots(spark: SparkSession, folder: str, kinds=None,
     return df
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Spread pages over all cores before a per-page parse, when the scan
+    yields fewer tasks than there are cores (a few large files or row
+    groups). Large inputs already have many more scan tasks than cores and
+    are left as they are, so this never adds a shuffle at scale."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table with no uniqueness check."""
     df.write.mode("append").parquet(path)
