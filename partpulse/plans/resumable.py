@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 DEFAULT_CHUNKS = 8
+DEFAULT_CHUNKS_PER_WAVE = 4
 
 _COMMITS = StructType([StructField("chunk", IntegerType()), StructField("path", StringType())])
 
 
-def chunk_of(keys) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(DEFAULT_CHUNKS)).cast("int")
+def chunk_of(keys, chunks: int) -> F.Column:
+    """Chunk number of a key: a stable hash modulo the chunk count."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(chunks)).cast("int")
 
 
 def _commit_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -42,48 +44,60 @@ def committed(spark: SparkSession, out_dir: str) -> dict:
 
 
 def run_chunks(spark: SparkSession, source: DataFrame, keys, compute, out_dir: str,
-               chunks: int = DEFAULT_CHUNKS, max_chunks: int | None = None) -> int:
+               chunks: int = DEFAULT_CHUNKS, max_waves: int | None = None,
+               chunks_per_wave: int = DEFAULT_CHUNKS_PER_WAVE) -> int:
     """Compute and commit the chunks not yet in the log; returns how many were
-    committed by this call. ``max_chunks`` stops early, as a stop would."""
+    committed by this call.
+
+    Pending chunks are processed in waves: one Spark job computes a wave's
+    chunks from their own input rows and writes them partitioned by chunk
+    into a new attempt folder; then the wave's chunks are logged together.
+    ``max_waves`` stops early, as an interruption would."""
     done = committed(spark, out_dir)
-    keyed = source.withColumn("_chunk", F.pmod(F.xxhash64(*[F.col(k) for k in keys]),
-                                               F.lit(chunks)).cast("int"))
+    pending = [c for c in range(chunks) if c not in done]
+    keyed = source.withColumn("_chunk", chunk_of(keys, chunks))
     written = 0
-    for chunk in range(chunks):
-        if chunk in done:
-            continue
-        if max_chunks is not None and written >= max_chunks:
+    for wave_no, start in enumerate(range(0, len(pending), chunks_per_wave)):
+        if max_waves is not None and wave_no >= max_waves:
             break
-        part = compute(keyed.where(F.col("_chunk") == chunk).drop("_chunk"), chunk)
-        attempt = os.path.join(out_dir, "data", f"chunk={chunk}", f"attempt={uuid.uuid4().hex}")
-        part.write.parquet(attempt)
-        spark.createDataFrame([(chunk, attempt)], _COMMITS).coalesce(1).write.mode(
-            "append").parquet(os.path.join(out_dir, "_commits"))
-        written += 1
+        wave = pending[start:start + chunks_per_wave]
+        part = compute(keyed.where(F.col("_chunk").isin(wave)), wave)
+        attempt = os.path.join(out_dir, "data", f"attempt={uuid.uuid4().hex}")
+        part.write.partitionBy("_chunk").parquet(attempt)
+        log = [(c, os.path.join(attempt, f"_chunk={c}")) for c in wave]
+        spark.createDataFrame(log, _COMMITS).coalesce(1).write.mode("append").parquet(
+            os.path.join(out_dir, "_commits"))
+        written += len(wave)
     return written
 
 
 def read_committed(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """The committed output: the attempt folders named in the log."""
-    paths = sorted(committed(spark, out_dir).values())
+    """The committed output: the chunk folders named in the log (a chunk with
+    no rows has no folder)."""
+    from partpulse.sources.tables import path_exists
+    paths = sorted(p for p in committed(spark, out_dir).values() if path_exists(spark, p))
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
 def resume_catalog_build(spark: SparkSession, rows: DataFrame, out_dir: str,
-                         chunks: int = DEFAULT_CHUNKS, max_chunks: int | None = None) -> DataFrame:
+                         chunks: int = DEFAULT_CHUNKS, max_waves: int | None = None) -> DataFrame:
     """Catalog from listing rows, committed crawl by crawl (chunks of crawls)."""
     from partpulse import schemas
     from partpulse.operators.catalog import catalog_from_rows
-    run_chunks(spark, rows, ["crawl_id"], lambda part, _: catalog_from_rows(part), out_dir,
-               chunks, max_chunks)
+
+    def compute(part: DataFrame, wave) -> DataFrame:
+        tagged = part.select("crawl_id", "_chunk").distinct()
+        return catalog_from_rows(part.drop("_chunk")).join(tagged, "crawl_id")
+
+    run_chunks(spark, rows, ["crawl_id"], compute, out_dir, chunks, max_waves)
     return read_committed(spark, out_dir, schemas.CATALOG)
 
 
 def resume_inventory_rating(spark: SparkSession, offers: DataFrame, demand: DataFrame,
                             out_dir: str, chunks: int = DEFAULT_CHUNKS,
-                            max_chunks: int | None = None) -> DataFrame:
+                            max_waves: int | None = None) -> DataFrame:
     """Rated offers, committed per run and part (chunks of (crawl_id, part_id)).
 
     Offers and charts of one run and part fall in the same chunk, so each
@@ -91,14 +105,14 @@ def resume_inventory_rating(spark: SparkSession, offers: DataFrame, demand: Data
     from partpulse import schemas
     from partpulse.plans.inventory import rate_inventory_tables
     keys = ["crawl_id", "part_id"]
-    tagged_demand = demand.withColumn("_chunk", F.pmod(F.xxhash64(*[F.col(k) for k in keys]),
-                                                       F.lit(chunks)).cast("int"))
+    tagged_demand = demand.withColumn("_chunk", chunk_of(keys, chunks))
 
-    def compute(chunk_offers: DataFrame, chunk: int) -> DataFrame:
-        chunk_demand = tagged_demand.where(F.col("_chunk") == chunk).drop("_chunk")
-        return rate_inventory_tables(chunk_offers, chunk_demand)
+    def compute(wave_offers: DataFrame, wave) -> DataFrame:
+        wave_demand = tagged_demand.where(F.col("_chunk").isin(wave)).drop("_chunk")
+        rated = rate_inventory_tables(wave_offers.drop("_chunk"), wave_demand)
+        return rated.withColumn("_chunk", chunk_of(keys, chunks))
 
-    run_chunks(spark, offers, keys, compute, out_dir, chunks, max_chunks)
+    run_chunks(spark, offers, keys, compute, out_dir, chunks, max_waves)
     return read_committed(spark, out_dir, schemas.INVENTORY)
 
 
