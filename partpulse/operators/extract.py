@@ -332,20 +332,24 @@ def extract_listing_rows(listing_pages: DataFrame) -> DataFrame:
         .dropDuplicates(["snap_id", "row_pos"]))
 
 
-def extract_stock_offers(stock_pages: DataFrame) -> DataFrame:
-    """Offer rows of broker stock pages, texts cleaned; the part is the page subject."""
+def extract_stock_offers(stock_pages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Offer rows of broker stock pages, texts cleaned; the part is the page subject.
+
+    With ``dedupe`` false, copies of a page give repeated rows; callers that
+    partition by run and part anyway deduplicate there without a shuffle of
+    their own."""
     parsed = read_stock_pages(stock_pages)
     o = F.col("_o")
-    return (parsed.select("snap_id", "crawl_id", F.col("subject").alias("part_id"), "seq",
-                          "captured_at", F.explode("offers").alias("_o"))
-            .select("snap_id", "crawl_id", "part_id", o["row_pos"].alias("row_pos"),
+    out = (parsed.select("snap_id", "crawl_id", F.col("subject").alias("part_id"), "seq",
+                         "captured_at", F.explode("offers").alias("_o"))
+           .select("snap_id", "crawl_id", "part_id", o["row_pos"].alias("row_pos"),
                     *[clean_text(o[c]).alias(c) for c in ("quantity", "manufacturer",
                                                           "company", "country")],
-                    "seq", "captured_at")
-            .dropDuplicates(["snap_id", "row_pos"]))
+                    "seq", "captured_at"))
+    return out.dropDuplicates(["snap_id", "row_pos"]) if dedupe else out
 
 
-def extract_demand_series(chart_pages: DataFrame) -> DataFrame:
+def extract_demand_series(chart_pages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Daily search points cut out of chart pages, with Spark expressions only.
 
     The payload lies between the first ``"_dataSource":"[`` and the next
@@ -391,5 +395,5 @@ def extract_demand_series(chart_pages: DataFrame) -> DataFrame:
                    "seq", "captured_at"))
     err = F.concat_ws(",", F.when(F.col("day").isNull(), F.lit("date")),
                       F.when(F.col("searches").isNull(), F.lit("count")))
-    return (out.withColumn("error", F.when(err != "", err))
-            .dropDuplicates(["snap_id", "point_pos"]))
+    out = out.withColumn("error", F.when(err != "", err))
+    return out.dropDuplicates(["snap_id", "point_pos"]) if dedupe else out

@@ -47,6 +47,12 @@ def attach_rating(cleaned: DataFrame, scores: DataFrame) -> DataFrame:
             .select(*OFFER_COLUMNS, "rating"))
 
 
+def clean_offers_by_chart(offers: DataFrame) -> DataFrame:
+    """Usable offers partitioned by run and part: deduplication, per-run
+    counts and the join with chart scores all reuse this one shuffle."""
+    return clean_offers(offers.repartition(*dm.CHART))
+
+
 def rate_offers(cleaned: DataFrame, demand: DataFrame, span: int = dm.DEFAULT_SPAN) -> DataFrame:
     """Rated offers: only charts of parts with a usable offer are scored."""
     in_stock = dm.in_stock_demand(demand, cleaned)

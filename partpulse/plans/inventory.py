@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partpulse.operators import demand as dm
 from partpulse.operators import extract as ex
 from partpulse.operators import inventory as inv
-from partpulse.operators.snapshots import latest_page_ids, select_snapshots
+from partpulse.operators.snapshots import select_snapshots
 
 DEFAULT_K = 10
 DEFAULT_THRESHOLD = 1.0
@@ -16,12 +16,12 @@ DEFAULT_THRESHOLD = 1.0
 
 def rate_inventory_tables(offers: DataFrame, demand: DataFrame) -> DataFrame:
     """Cleaned offers of each run rated with the same run's chart."""
-    return inv.rate_offers(inv.clean_offers(offers), demand)
+    return inv.rate_offers(inv.clean_offers_by_chart(offers), demand)
 
 
 def rated_runs(offers: DataFrame, demand: DataFrame) -> DataFrame:
     """One row per rated (run, part): rating, offer count, chart capture time."""
-    cleaned = inv.clean_offers(offers)
+    cleaned = inv.clean_offers_by_chart(offers)
     scores = dm.chart_scores(dm.in_stock_demand(demand, cleaned))
     per_run = cleaned.groupBy(*dm.CHART).agg(F.count(F.lit(1)).alias("offers"))
     return per_run.join(scores.select(*dm.CHART, "rating", "captured_max"), dm.CHART, "left")
@@ -35,27 +35,43 @@ def hottest(runs: DataFrame, k: int = DEFAULT_K, threshold: float | None = None)
     return inv.top_k(latest, k, [F.col("rating").desc(), F.col("part_id").asc()])
 
 
+def newest_page_only(rows: DataFrame, keys=dm.CHART) -> DataFrame:
+    """Rows of the newest page (highest seq, then snap_id) of each run and part.
+
+    A window over the run and part picks the page inside the partition that
+    scoring or joining on the same keys needs anyway, so choosing the page
+    costs no shuffle of its own."""
+    newest = F.max(F.struct("seq", "snap_id")).over(Window.partitionBy(*keys))
+    return (rows.withColumn("_newest", newest)
+            .where(F.col("_newest.snap_id") == F.col("snap_id")).drop("_newest"))
+
+
 def page_points(chart_pages: DataFrame) -> DataFrame:
     """Usable points of the newest chart page per run and part, plus one marker
     row per page so a chart whose points all failed still gets a row. The
-    page's capture date is the ``as_of`` day."""
-    chosen = latest_page_ids(chart_pages)
-    points = (ex.extract_demand_series(chart_pages).where(F.col("error").isNull())
-              .join(chosen, "snap_id", "left_semi")
-              .select(*dm.CHART, "point_pos", "day", "searches", "captured_at"))
-    pages = (chart_pages.select("snap_id", "crawl_id", "subject", "captured_at")
-             .join(chosen, "snap_id", "left_semi"))
-    markers = pages.select("crawl_id", F.col("subject").alias("part_id"),
-                           F.lit(None).cast("int").alias("point_pos"),
-                           F.lit(None).cast("date").alias("day"),
-                           F.lit(None).cast("bigint").alias("searches"), "captured_at")
-    return points.unionByName(markers).withColumn("as_of", F.to_date("captured_at"))
+    page's capture date is the ``as_of`` day. Copies of a page collapse, and
+    the rows come out partitioned by run and part."""
+    points = (ex.extract_demand_series(chart_pages, dedupe=False).where(F.col("error").isNull())
+              .select("snap_id", "seq", *dm.CHART, "point_pos", "day", "searches", "captured_at"))
+    markers = chart_pages.select("snap_id", "seq", "crawl_id", F.col("subject").alias("part_id"),
+                                 F.lit(None).cast("int").alias("point_pos"),
+                                 F.lit(None).cast("date").alias("day"),
+                                 F.lit(None).cast("bigint").alias("searches"), "captured_at")
+    return (newest_page_only(points.unionByName(markers))
+            .dropDuplicates([*dm.CHART, "point_pos"])
+            .withColumn("as_of", F.to_date("captured_at")))
+
+
+def newest_page_offers(stock_pages: DataFrame) -> DataFrame:
+    """Cleaned offers of the newest stock page per run and part."""
+    offers = newest_page_only(ex.extract_stock_offers(stock_pages, dedupe=False))
+    return inv.clean_offers(offers.select(*inv.OFFER_COLUMNS))
 
 
 def page_demand_scores(chart_pages: DataFrame) -> DataFrame:
     """Rating of every captured chart (newest page per run and part)."""
-    pts = page_points(chart_pages).dropDuplicates([*dm.CHART, "point_pos"])
-    return dm.score_points(pts, dm.CHART).select(*dm.CHART, "as_of", "dormant", "rating")
+    return dm.score_points(page_points(chart_pages), dm.CHART).select(
+        *dm.CHART, "as_of", "dormant", "rating")
 
 
 def rate_inventory(snapshots: DataFrame, watch_parts: DataFrame) -> DataFrame:
@@ -65,11 +81,7 @@ def rate_inventory(snapshots: DataFrame, watch_parts: DataFrame) -> DataFrame:
     per run and part is read. Parts with no usable offer are omitted."""
     work = watch_parts.select("part_id").where(F.col("part_id").isNotNull()).distinct()
     pages = select_snapshots(snapshots, work)
-    stock = pages.where(F.col("kind") == "stock")
-    offers = inv.clean_offers(ex.extract_stock_offers(stock)
-                              .join(latest_page_ids(stock), "snap_id", "left_semi")
-                              .select(*inv.OFFER_COLUMNS))
-    charts = pages.where(F.col("kind") == "chart")
-    pts = page_points(charts).join(offers.select(*dm.CHART).distinct(), dm.CHART, "left_semi")
-    scores = dm.score_points(pts.dropDuplicates([*dm.CHART, "point_pos"]), dm.CHART)
-    return inv.attach_rating(offers, scores)
+    offers = newest_page_offers(pages.where(F.col("kind") == "stock"))
+    charts = page_points(pages.where(F.col("kind") == "chart"))
+    rated_charts = charts.join(offers.select(*dm.CHART).distinct(), dm.CHART, "left_semi")
+    return inv.attach_rating(offers, dm.score_points(rated_charts, dm.CHART))

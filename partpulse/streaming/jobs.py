@@ -22,6 +22,7 @@ from partpulse.operators import demand as dm
 from partpulse.operators import extract as ex
 from partpulse.operators.registry import new_categories
 from partpulse.plans import discovery
+from partpulse.plans.inventory import newest_page_only
 from partpulse.session import fresh_dir
 from partpulse.shipping import ship_package
 from partpulse.sources.tables import path_exists, read_table, stream_table
@@ -87,10 +88,8 @@ def _new_chart_rows(batch: DataFrame, handler: KeyedRecompute, batch_id: int) ->
 
 def _score_newest_pages(staged: DataFrame) -> DataFrame:
     """Scores from the newest page (highest seq) of each run and part."""
-    newest = staged.groupBy(*dm.CHART).agg(
-        F.max_by("snap_id", F.struct("seq", "snap_id")).alias("snap_id"))
-    pts = (staged.join(newest, [*dm.CHART, "snap_id"], "left_semi")
-           .dropDuplicates(["snap_id", "point_pos"])
+    pts = (newest_page_only(staged)
+           .dropDuplicates([*dm.CHART, "point_pos"])
            .withColumn("as_of", F.to_date("captured_at")))
     return dm.score_points(pts, dm.CHART).select(*PAGE_SCORE_COLUMNS)
 
