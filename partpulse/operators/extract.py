@@ -85,12 +85,9 @@ def read_search_page(html, page_url):
             if a.tag == "a" and id(a) not in seen:
                 seen.add(id(a))
                 links.append({"text": a.text(), "url": _join(page_url, a.attrs.get("href"))})
-    # Labels: span-in-span texts of the first result cell under each parent.
+    # Labels: texts of spans nested in a span, inside the result cells.
     labels, seen = [], set()
     for cell in cells:
-        siblings = [s for s in cell.parent.elements() if s.attrs.get("class") == SEARCH_CELL_CLASS]
-        if siblings[0] is not cell:
-            continue
         for outer in cell.descendants():
             if outer.tag != "span":
                 continue

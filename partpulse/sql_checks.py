@@ -15,7 +15,8 @@ import re
 _HERE = os.path.dirname(os.path.abspath(__file__))
 _FOLDERS = [os.path.join(_HERE, "operators"), os.path.join(_HERE, "plans")]
 # Shared pieces that only serve as includes.
-PIECES = frozenset({"chart_scores", "accepted_pages", "kept_rows", "valid_documents"})
+PIECES = frozenset({"chart_scores", "accepted_pages", "kept_rows", "valid_documents",
+                    "chart_points"})
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
