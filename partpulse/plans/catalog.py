@@ -13,21 +13,37 @@ ROW_COLUMNS = ["crawl_id", "seq", "row_pos", "has_next", "attrs", "product_id",
                "product_model", "product_name", "captured_at"]
 
 
+def start_urls(categories: DataFrame, manufacturer: str | None = None) -> DataFrame:
+    """Distinct stored listing URLs (of one manufacturer, or all), as ``subject``."""
+    return (category_urls(categories, manufacturer).where(F.col("url").isNotNull())
+            .select(F.col("url").alias("subject")).distinct())
+
+
 def crawl_pages(snapshots: DataFrame, categories: DataFrame, manufacturer: str | None = None) -> DataFrame:
-    """Listing pages whose crawl started at a stored category URL.
+    """Listing pages whose crawl started at a stored category URL."""
+    listing = snapshots.where(F.col("kind") == "listing")
+    return listing.join(start_urls(categories, manufacturer), "subject", "left_semi")
+
+
+def crawl_rows(snapshots: DataFrame, categories: DataFrame,
+               manufacturer: str | None = None) -> DataFrame:
+    """Extracted rows of the crawls of stored category URLs.
 
-    The start URLs are few per manufacturer but grow with the store, so they
-    are semi-joined rather than collected; Spark broadcasts them when small."""
-    starts = (category_urls(categories, manufacturer).where(F.col("url").isNotNull())
-              .select(F.col("url").alias("subject")).distinct())
+    The restriction to stored URLs is applied to the extracted rows, not the
+    pages: the start URLs grow with the store, and if they are too many to
+    broadcast the semi-join shuffles rows instead of page bodies."""
     listing = snapshots.where(F.col("kind") == "listing")
-    return listing.join(starts, "subject", "left_semi")
+    if manufacturer is not None:
+        # Few pages qualify; prune them before parsing.
+        listing = listing.join(start_urls(categories, manufacturer), "subject", "left_semi")
+    rows = ex.extract_listing_rows(listing)
+    return rows.join(start_urls(categories, manufacturer), "subject", "left_semi")
 
 
 def build_catalog(snapshots: DataFrame, categories: DataFrame,
                   manufacturer: str | None = None) -> DataFrame:
     """Catalog rows of complete crawls of the stored category links."""
-    rows = ex.extract_listing_rows(crawl_pages(snapshots, categories, manufacturer))
+    rows = crawl_rows(snapshots, categories, manufacturer)
     return cat.catalog_from_rows(rows.select(*ROW_COLUMNS))
 
 
