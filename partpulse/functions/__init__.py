@@ -1,9 +1,16 @@
-"""Column expressions shared by the jobs, all built from Spark functions."""
+"""Column expressions shared by the jobs.
 
+All are Spark expressions except :func:`resolve_url`, an Arrow-batched
+pandas UDF over the standard URL-joining rules."""
+
+from partpulse.functions.chart import chart_record_fields
+from partpulse.functions.dates import chart_day, months_before
+from partpulse.functions.json import json_string, parse_json
 from partpulse.functions.text import (clean_text, coerce_price, fold_name,
                                       parse_count, parse_plain_quantity,
                                       percent_encode)
-from partpulse.functions.dates import chart_day
+from partpulse.functions.urls import resolve_url
 
-__all__ = ["clean_text", "coerce_price", "fold_name", "parse_count",
-           "parse_plain_quantity", "percent_encode", "chart_day"]
+__all__ = ["chart_record_fields", "chart_day", "months_before", "json_string", "parse_json",
+           "clean_text", "coerce_price", "fold_name", "parse_count", "parse_plain_quantity",
+           "percent_encode", "resolve_url"]

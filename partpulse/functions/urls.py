@@ -1,0 +1,27 @@
+"""Link resolution against a base URL (the rules of ``urllib.parse.urljoin``)."""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+
+@F.pandas_udf(StringType())
+def _resolve(hrefs: pd.Series, bases: pd.Series) -> pd.Series:
+    from urllib.parse import urljoin
+    return pd.Series([None if h is None or b is None else urljoin(b, h)
+                      for h, b in zip(hrefs, bases)], dtype=object)
+
+
+def resolve_url(href, base) -> Column:
+    """``href`` made absolute against ``base`` (a column or a literal URL).
+
+    ``//host/x`` takes the base's scheme, ``/x`` its scheme and host, and a
+    relative path its folder; against a bare ``https://``, ``/a.pdf`` becomes
+    ``https:///a.pdf``. Null stays null. Runs as an Arrow-batched pandas UDF;
+    the page readers resolve their links in the same Python pass instead."""
+    href = F.col(href) if isinstance(href, str) else href
+    base = base if isinstance(base, Column) else F.lit(base)
+    return _resolve(href, base)

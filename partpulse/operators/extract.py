@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, BooleanType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
-from partpulse.functions.dates import chart_day
+from partpulse.functions.chart import chart_record_fields
 from partpulse.functions.text import clean_text, parse_count
 from partpulse.sources.tables import spread_pages
 
@@ -369,27 +369,9 @@ def extract_demand_series(chart_pages: DataFrame, dedupe: bool = True) -> DataFr
     recs = (pages.select("snap_id", "crawl_id", "part_id", "seq", "captured_at",
                          F.posexplode_outer("_recs").alias("point_pos", "_rec"))
             .where(F.col("_rec").isNotNull()))
-    rec = F.regexp_replace(F.col("_rec"), r"^\{|\}$", "")
-    part_field = F.substring_index(rec, ",", 1)
-    count_field = F.substring_index(rec, ",", -1)
-    part_value = F.try_element_at(F.split(part_field, ":"), F.lit(2))
-    date_pat = r"new Date\(\s*(-?[0-9]+)\s*,\s*(-?[0-9]+)\s*,\s*(-?[0-9]+)"
-    middle = F.expr("substring(_r, length(substring_index(_r, ',', 1)) + 2, "
-                    "length(_r) - length(substring_index(_r, ',', 1)) "
-                    "- length(substring_index(_r, ',', -1)) - 2)")
-    has_date = F.col("_mid").rlike(date_pat)
-    y = F.regexp_extract(F.col("_mid"), date_pat, 1).try_cast("int")
-    m = F.regexp_extract(F.col("_mid"), date_pat, 2).try_cast("int")
-    d = F.regexp_extract(F.col("_mid"), date_pat, 3).try_cast("int")
-    count_text = F.trim(F.substring_index(count_field, ":", -1))
-    out = (recs.withColumn("_r", rec)
-           .withColumn("_mid", middle)
+    out = (recs.withColumn("_f", chart_record_fields("_rec"))
            .select("snap_id", "crawl_id", "part_id", F.col("point_pos").cast("int"),
-                   F.regexp_replace(part_value, "[^A-Za-z0-9]", "").alias("chart_part"),
-                   F.when(has_date, chart_day(y, m, d)).alias("day"),
-                   F.when(count_text.rlike(r"^[0-9]+\z"), count_text.try_cast("bigint"))
-                   .alias("searches"),
-                   "seq", "captured_at"))
+                   "_f.chart_part", "_f.day", "_f.searches", "seq", "captured_at"))
     err = F.concat_ws(",", F.when(F.col("day").isNull(), F.lit("date")),
                       F.when(F.col("searches").isNull(), F.lit("count")))
     out = out.withColumn("error", F.when(err != "", err))

@@ -186,3 +186,35 @@ def test_clean_offers_keeps_rows_whole(spark):
     assert set(got) == {4, 7}
     assert got[4]["manufacturer"] == "N/A" and got[4]["country"] is None
     assert got[7]["quantity"] == " 9 " and got[7]["company"] is None and got[7]["manufacturer"] == "N/A"
+
+
+def test_resolve_url(spark):
+    from partpulse.functions import resolve_url
+    from partpulse.shipping import ship_package
+    ship_package(spark)
+    df = spark.createDataFrame([("//cdn.example/a.pdf",), ("/a.pdf",), (None,)], "h string")
+    got = [r[0] for r in df.select(resolve_url("h", "https://")).collect()]
+    assert got == ["https://cdn.example/a.pdf", "https:///a.pdf", None]
+    page = spark.createDataFrame([("c/rel", "https://shop.example/s/x?q=1")], "h string, b string")
+    assert page.select(resolve_url("h", F.col("b"))).first()[0] == "https://shop.example/s/c/rel"
+
+
+def test_parse_json_uses_spark_grammar(spark):
+    from partpulse.functions import json_string, parse_json
+    # Made-up documents: valid, malformed, NaN, repeated key.
+    df = spark.createDataFrame([('{"Supplier": "Acme"}',), ('{"a":',), ('{"a": NaN}',),
+                                ('{"a": 1, "a": 2}',)], "d string")
+    got = [r[0] for r in df.select(json_string(parse_json("d"), "Supplier")).collect()]
+    assert got == ["Acme", None, None, None]
+    valid = [r[0] for r in df.select(parse_json("d").isNotNull()).collect()]
+    assert valid == [True, False, False, False]
+
+
+def test_chart_record_fields(spark):
+    from partpulse.functions import chart_record_fields
+    recs = ['{"Part":"AB-100/N","Date":new Date(2024, 0, 31, 0, 0, 0, 0),"Searches":3}',
+            '{"Part":"X","Date":new Date(2021, 12, 1, 0, 0, 0, 0),"Searches":-3}',
+            '{"Part":"Y","Date":"soon","Searches":2.5}']
+    df = spark.createDataFrame([(r,) for r in recs], "r string")
+    got = [tuple(r[0]) for r in df.select(chart_record_fields("r")).collect()]
+    assert got == [("AB100N", dt.date(2024, 1, 31), 3), ("X", None, None), ("Y", None, None)]
