@@ -70,6 +70,17 @@ def catalog_from_rows(spark, folder):
     return cat.catalog_from_rows(_t(spark, folder, "listing_rows"))
 
 
+def catalog_price_moves(spark, folder):
+    """Price moves of each product between the complete crawls listing it."""
+    return catalog_plan.catalog_price_moves(_t(spark, folder, "listing_rows"))
+
+
+def category_crawl_yield(spark, folder):
+    """Products of each stored URL's newest complete crawl against its count label."""
+    return catalog_plan.category_crawl_yield(_pages(spark, folder, "listing"),
+                                             _t(spark, folder, "categories"))
+
+
 def extract_listing_rows(spark, folder):
     rows = ex.extract_listing_rows(_pages(spark, folder, "listing"))
     return rows.select("snap_id", "crawl_id", "seq", "row_pos", "has_next", "attrs")

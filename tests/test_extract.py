@@ -232,3 +232,29 @@ def test_build_catalog_matches_rows_pipeline(spark):
     a = sorted(map(tuple, built.collect()), key=repr)
     b = sorted(map(tuple, again.collect()), key=repr)
     assert a == b and len(a) > 0
+
+
+def test_category_crawl_yield_by_brute_force(spark):
+    """Yield per stored URL recomputed with pandas from the catalog build."""
+    folder = data_dir("sf0.01")
+    snapshots = read_table(spark, folder, "snapshots")
+    categories = read_table(spark, folder, "categories")
+    got = catalog_plan.category_crawl_yield(snapshots, categories).toPandas()
+    built = catalog_plan.build_catalog(snapshots, categories).toPandas()
+    pages_ = (snapshots.where((F.col("kind") == "listing")).select("crawl_id", "subject", "captured_at")
+              .toPandas())
+    rows = catalog_plan.crawl_rows(snapshots, categories).select("crawl_id").distinct().toPandas()
+    pages_ = pages_[pages_.crawl_id.isin(rows.crawl_id)]
+    crawl = pages_.groupby("crawl_id").agg(url=("subject", "max"), cap=("captured_at", "max"))
+    products = built.groupby("crawl_id").size().rename("products")
+    done = crawl.join(products, how="inner").reset_index()
+    newest = done.sort_values(["cap", "crawl_id"]).groupby("url").tail(1)
+    cats = categories.toPandas()
+    cats = cats[cats.url.notna()].copy()
+    cats["known"] = cats.found_at.notna()
+    stored = (cats.sort_values(["known", "found_at", "doc_id"]).groupby("url").tail(1)
+              .set_index("url")["num_of_products"])
+    want = newest.join(stored, on="url", how="inner")
+    assert sorted(zip(got.url, got.crawl_id, got.products)) == \
+        sorted(zip(want.url, want.crawl_id, want.products))
+    assert len(got) > 0
