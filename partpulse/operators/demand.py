@@ -191,24 +191,30 @@ def score_history(demand: DataFrame, first_month_end: str = "2024-01-31",
                   last_month_end: str = "2024-12-31", span: int = DEFAULT_SPAN) -> DataFrame:
     """Rating of each chart as of every month end up to its capture date.
 
-    Each point is copied to the month ends whose six-month window holds it
-    (at most seven), and one empty marker row per chart and month end makes
-    months without points appear with a null rating. All copies of a chart
-    stay in one partition, so the scoring still shuffles once.
+    Each usable point is copied to the month ends whose six-month window holds
+    it (at most seven). The chart's first row also yields one empty marker per
+    month end, so months without points appear with a null rating. Points and
+    markers come from one explode, so the rows keep the chart partitioning of
+    the capture-date window and scoring adds no second shuffle.
     """
     months = month_ends(first_month_end, last_month_end)
-    pts = with_chart_as_of(demand.select(*CHART, "point_pos", "day", "searches", "captured_at"))
+    w = Window.partitionBy(*CHART)
+    pts = (with_chart_as_of(demand.select(*CHART, "point_pos", "day", "searches", "captured_at"))
+           .withColumn("_first", F.col("point_pos") == F.min("point_pos").over(w)))
     chart_as_of = F.col("as_of")
-    point_rows = (pts.where(usable_point())
-                  .withColumn("_m", F.explode(F.filter(
-                      months, lambda m: (m >= F.col("day")) & (m <= chart_as_of)
-                      & (F.add_months(m, -HALF_YEAR_MONTHS) <= F.col("day")))))
-                  .select(*CHART, F.col("_m").alias("as_of"), "day", "point_pos", "searches"))
-    markers = (pts.groupBy(*CHART).agg(F.max("as_of").alias("_chart_as_of"))
-               .select(*CHART, F.explode(F.filter(months, lambda m: m <= F.col("_chart_as_of")))
-                       .alias("as_of"))
-               .select(*CHART, "as_of", F.lit(None).cast("date").alias("day"),
-                       F.lit(None).cast("int").alias("point_pos"),
-                       F.lit(None).cast("bigint").alias("searches")))
-    scored = score_points(point_rows.unionByName(markers), [*CHART, "as_of"], span)
+    usable = usable_point()
+    as_point = F.transform(
+        F.filter(months, lambda m: usable & (m >= F.col("day")) & (m <= chart_as_of)
+                 & (F.add_months(m, -HALF_YEAR_MONTHS) <= F.col("day"))),
+        lambda m: F.struct(m.alias("m"), F.lit(False).alias("marker")))
+    as_marker = F.transform(
+        F.filter(months, lambda m: F.col("_first") & (m <= chart_as_of)),
+        lambda m: F.struct(m.alias("m"), F.lit(True).alias("marker")))
+    copies = (pts.select(*CHART, "day", "point_pos", "searches",
+                         F.explode(F.concat(as_point, as_marker)).alias("_c"))
+              .select(*CHART, F.col("_c.m").alias("as_of"),
+                      F.when(~F.col("_c.marker"), F.col("day")).alias("day"),
+                      F.when(~F.col("_c.marker"), F.col("point_pos")).alias("point_pos"),
+                      F.when(~F.col("_c.marker"), F.col("searches")).alias("searches")))
+    scored = score_points(copies, [*CHART, "as_of"], span)
     return scored.select(*CHART, "as_of", "dormant", "rating")
