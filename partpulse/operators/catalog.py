@@ -16,9 +16,11 @@ entries:
 * among the accepted rows up to the end, the last seen row per product id
   (greatest ``(seq, row_pos)``) wins; all empty ids are one product.
 
-Rows are shuffled once on the page key ``(crawl_id, seq)``: deduplication,
-the page summary and the join back to accepted pages all reuse it. Only the
-one-row-per-page summary is shuffled by crawl for the page window.
+Copies are dropped map-side first (partial aggregation), so a row stored many
+times is reduced before it moves. Rows are then joined to their page's
+verdict on the page key ``(crawl_id, seq)`` and grouped by product; only the
+one-row-per-page summary is shuffled by crawl for the page window. No step
+gathers a whole crawl's rows in one place.
 """
 
 from __future__ import annotations
@@ -49,8 +51,9 @@ def attr(name: str) -> F.Column:
 
 
 def dedupe_rows(rows: DataFrame) -> DataFrame:
-    """One copy of each row, partitioned by page for the steps that follow."""
-    return rows.repartition(*PAGE).dropDuplicates(ROW)
+    """One copy of each row. Copies are dropped map-side before the shuffle,
+    so a row stored many times never piles up in one task."""
+    return rows.dropDuplicates(ROW)
 
 
 def summarize_pages(rows: DataFrame) -> DataFrame:

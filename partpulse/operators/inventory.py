@@ -28,7 +28,8 @@ def normalize_offer_text(offers: DataFrame) -> DataFrame:
 def clean_offers(offers: DataFrame) -> DataFrame:
     """Usable offers: one copy of each row, a quantity present, blank
     manufacturer as ``N/A``, blank company or country as null. Rows stay whole
-    and values are not trimmed."""
+    and values are not trimmed. Copies are dropped map-side before any
+    shuffle."""
     def blank_to_null(c):
         return F.when(F.col(c) != "", F.col(c))
     return (offers.select(*OFFER_COLUMNS)
@@ -47,12 +48,6 @@ def attach_rating(cleaned: DataFrame, scores: DataFrame) -> DataFrame:
             .select(*OFFER_COLUMNS, "rating"))
 
 
-def clean_offers_by_chart(offers: DataFrame) -> DataFrame:
-    """Usable offers partitioned by run and part: deduplication, per-run
-    counts and the join with chart scores all reuse this one shuffle."""
-    return clean_offers(offers.repartition(*dm.CHART))
-
-
 def rate_offers(cleaned: DataFrame, demand: DataFrame, span: int = dm.DEFAULT_SPAN) -> DataFrame:
     """Rated offers: only charts of parts with a usable offer are scored."""
     in_stock = dm.in_stock_demand(demand, cleaned)

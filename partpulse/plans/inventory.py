@@ -16,12 +16,12 @@ DEFAULT_THRESHOLD = 1.0
 
 def rate_inventory_tables(offers: DataFrame, demand: DataFrame) -> DataFrame:
     """Cleaned offers of each run rated with the same run's chart."""
-    return inv.rate_offers(inv.clean_offers_by_chart(offers), demand)
+    return inv.rate_offers(inv.clean_offers(offers), demand)
 
 
 def rated_runs(offers: DataFrame, demand: DataFrame) -> DataFrame:
     """One row per rated (run, part): rating, offer count, chart capture time."""
-    cleaned = inv.clean_offers_by_chart(offers)
+    cleaned = inv.clean_offers(offers)
     scores = dm.chart_scores(dm.in_stock_demand(demand, cleaned))
     per_run = cleaned.groupBy(*dm.CHART).agg(F.count(F.lit(1)).alias("offers"))
     return per_run.join(scores.select(*dm.CHART, "rating", "captured_max"), dm.CHART, "left")
@@ -49,22 +49,23 @@ def newest_page_only(rows: DataFrame, keys=dm.CHART) -> DataFrame:
 def page_points(chart_pages: DataFrame) -> DataFrame:
     """Usable points of the newest chart page per run and part, plus one marker
     row per page so a chart whose points all failed still gets a row. The
-    page's capture date is the ``as_of`` day. Copies of a page collapse, and
-    the rows come out partitioned by run and part."""
-    points = (ex.extract_demand_series(chart_pages, dedupe=False).where(F.col("error").isNull())
+    page's capture date is the ``as_of`` day. Copies of a page are dropped
+    map-side while extracting; the rows come out partitioned by run and part,
+    ready for scoring."""
+    points = (ex.extract_demand_series(chart_pages).where(F.col("error").isNull())
               .select("snap_id", "seq", *dm.CHART, "point_pos", "day", "searches", "captured_at"))
-    markers = chart_pages.select("snap_id", "seq", "crawl_id", F.col("subject").alias("part_id"),
-                                 F.lit(None).cast("int").alias("point_pos"),
-                                 F.lit(None).cast("date").alias("day"),
-                                 F.lit(None).cast("bigint").alias("searches"), "captured_at")
+    markers = (chart_pages.select("snap_id", "seq", "crawl_id", F.col("subject").alias("part_id"),
+                                  F.lit(None).cast("int").alias("point_pos"),
+                                  F.lit(None).cast("date").alias("day"),
+                                  F.lit(None).cast("bigint").alias("searches"), "captured_at")
+               .dropDuplicates(["snap_id"]))
     return (newest_page_only(points.unionByName(markers))
-            .dropDuplicates([*dm.CHART, "point_pos"])
             .withColumn("as_of", F.to_date("captured_at")))
 
 
 def newest_page_offers(stock_pages: DataFrame) -> DataFrame:
     """Cleaned offers of the newest stock page per run and part."""
-    offers = newest_page_only(ex.extract_stock_offers(stock_pages, dedupe=False))
+    offers = newest_page_only(ex.extract_stock_offers(stock_pages))
     return inv.clean_offers(offers.select(*inv.OFFER_COLUMNS))
 
 

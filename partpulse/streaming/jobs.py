@@ -76,13 +76,13 @@ def _new_chart_rows(batch: DataFrame, handler: KeyedRecompute, batch_id: int) ->
     before = handler.staged_before(spark, batch_id)
     if before is not None:
         pages = pages.join(before.select("snap_id").distinct(), "snap_id", "left_anti")
-    pages = pages.dropDuplicates(["snap_id"])
     points = (ex.extract_demand_series(pages).where(F.col("error").isNull())
               .select("snap_id", "seq", *dm.CHART, "point_pos", "day", "searches", "captured_at"))
-    markers = pages.select("snap_id", "seq", "crawl_id", F.col("subject").alias("part_id"),
-                           F.lit(None).cast("int").alias("point_pos"),
-                           F.lit(None).cast("date").alias("day"),
-                           F.lit(None).cast("bigint").alias("searches"), "captured_at")
+    markers = (pages.select("snap_id", "seq", "crawl_id", F.col("subject").alias("part_id"),
+                            F.lit(None).cast("int").alias("point_pos"),
+                            F.lit(None).cast("date").alias("day"),
+                            F.lit(None).cast("bigint").alias("searches"), "captured_at")
+               .dropDuplicates(["snap_id"]))
     return points.unionByName(markers)
 
 
