@@ -51,9 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint root for one job run."""
+    """A new, unused folder path under the checkpoint root for one job run.
+
+    Nothing is created here: Spark's writers create the folders on the
+    checkpoint root's file system when they write."""
     root = checkpoint_root(spark)
-    path = os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
