@@ -218,3 +218,25 @@ def test_chart_record_fields(spark):
     df = spark.createDataFrame([(r,) for r in recs], "r string")
     got = [tuple(r[0]) for r in df.select(chart_record_fields("r")).collect()]
     assert got == [("AB100N", dt.date(2024, 1, 31), 3), ("X", None, None), ("Y", None, None)]
+
+
+def test_column_jobs_chain_with_transform(spark):
+    from partpulse.operators import columns as cols
+    # Made-up rows with page-like whitespace, labels, prices and chart dates.
+    df = spark.createDataFrame(
+        [(" a \n b ", "(1,234 Items)", "0.52", "2021,0,31", "/x.pdf", '{"k": 1}'),
+         ("c", "( 12)", "$1", "2021,12,1", "//h.example/y", "{")],
+        "t string, label string, p string, d string, href string, j string")
+    out = (df.transform(cols.normalize_text, ["t"])
+             .transform(cols.parse_counts, "label", "n")
+             .transform(cols.coerce_prices, "p")
+             .transform(cols.decode_chart_dates, "d")
+             .transform(cols.parse_json, "j", "v")).collect()
+    assert [r["t"] for r in out] == ["a b", "c"]
+    assert [r["n"] for r in out] == [1234, None]
+    assert [r["price"] for r in out] == [0.52, None]
+    assert [r["day"] for r in out] == [dt.date(2021, 1, 31), None]
+    assert [r["v"] is None for r in out] == [False, True]
+    rec = spark.createDataFrame([('{"Part":"A-1","Date":new Date(2024, 1, 29, 0),"Searches":4}',)], "r string")
+    got = rec.transform(cols.parse_chart_fields, "r").first()
+    assert (got["chart_part"], got["day"], got["searches"]) == ("A1", dt.date(2024, 2, 29), 4)

@@ -141,3 +141,22 @@ def test_registry_versions_are_new_tables(spark, name):
     assert (changed > before) if name == "register_manufacturers" else (changed < before)
     regs = after.where(F.col("manufacturer").isNotNull())
     assert regs.count() == changed
+
+
+def test_discovery_stream_appends_each_new_link_once(spark, tmp_path):
+    from partpulse.plans import discovery
+    src = data_dir("sf0.01")
+    folder = str(tmp_path / "tables")
+    split_table(spark, src, "snapshots", folder, parts=3)
+    for name in ("manufacturers", "categories"):
+        read_table(spark, src, name).write.parquet(table_path(folder, name))
+    appended = stream_jobs.stream_category_discovery(spark, folder)
+    batch = discovery.discover_categories(read_table(spark, src, "snapshots"),
+                                          read_table(spark, src, "manufacturers"),
+                                          read_table(spark, src, "categories"))
+    pairs = {(r["manufacturer"], r["name"]) for r in appended.collect()}
+    assert pairs == {(r["manufacturer"], r["name"]) for r in batch.collect()}
+    grown = read_table(spark, src, "categories").unionByName(appended.drop("batch_id"))
+    again = discovery.discover_categories(read_table(spark, src, "snapshots"),
+                                          read_table(spark, src, "manufacturers"), grown)
+    assert again.count() == 0
