@@ -240,3 +240,22 @@ def test_column_jobs_chain_with_transform(spark):
     rec = spark.createDataFrame([('{"Part":"A-1","Date":new Date(2024, 1, 29, 0),"Searches":4}',)], "r string")
     got = rec.transform(cols.parse_chart_fields, "r").first()
     assert (got["chart_part"], got["day"], got["searches"]) == ("A1", dt.date(2024, 2, 29), 4)
+
+
+def test_product_in_two_crawls_is_stored_twice(spark):
+    from partpulse.plans.catalog import catalog_price_moves
+    # Made-up crawls: product 7 in both complete crawls, crawl c3 never ends.
+    rows = [("c1", 1, 1, False, "7", "1.5"), ("c1", 1, 2, False, "8", "2"),
+            ("c2", 1, 1, False, "7", "$2"), ("c2", 1, 2, False, "", "3"),
+            ("c3", 1, 1, True, "7", "9")]
+    base = listing(spark, rows)
+    times = {"c1": dt.datetime(2024, 9, 1), "c2": dt.datetime(2024, 10, 1), "c3": dt.datetime(2024, 11, 1)}
+    stamped = base.withColumn("captured_at", F.create_map(*[x for k, v in times.items()
+                                                            for x in (F.lit(k), F.lit(v))])[F.col("crawl_id")])
+    many = cat.products_in_many_crawls(cat.catalog_from_rows(base)).collect()
+    assert [(r["product_id"], r["crawls"], r["crawl_ids"], r["models"]) for r in many] == \
+        [("7", 2, ["c1", "c2"], ["7"])]
+    moves = catalog_price_moves(stamped).collect()
+    assert [(r["product_id"], r["crawl_id"], r["prev_crawl_id"], r["price_text"],
+             r["prev_price_text"], r["price"], r["prev_price"], r["change"]) for r in moves] == \
+        [("7", "c2", "c1", "$2", "1.5", None, 1.5, None)]
