@@ -25,7 +25,10 @@ from pyspark.sql import functions as F
 
 from partpulse.sources.tables import path_exists
 
-BUCKETS = 64
+# Hash buckets of staged rows. A micro-batch rereads only the buckets of the
+# groups it touched, so more buckets mean less rereading per batch; each batch
+# writes at most one file per bucket it touches.
+BUCKETS = 512
 
 
 def bucket_of(keys) -> F.Column:
@@ -54,7 +57,7 @@ class KeyedRecompute:
         spark = batch.sparkSession
         rows = self.prepare(batch, self, batch_id) if self.prepare else batch
         staged_now = self._path("staged", f"batch_id={batch_id}")
-        (rows.withColumn("_bucket", bucket_of(self.keys))
+        (rows.withColumn("_bucket", bucket_of(self.keys)).repartition("_bucket")
          .write.mode("overwrite").partitionBy("_bucket").parquet(staged_now))
         touched = spark.read.parquet(staged_now).select(*self.keys, "_bucket").distinct()
         buckets = [r["_bucket"] for r in touched.select("_bucket").distinct().collect()]
