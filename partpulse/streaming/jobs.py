@@ -26,7 +26,7 @@ from partpulse.plans.inventory import newest_page_only
 from partpulse.session import fresh_dir
 from partpulse.shipping import ship_package
 from partpulse.sources.tables import path_exists, read_table, stream_table
-from partpulse.streaming.incremental import KeyedRecompute
+from partpulse.streaming.incremental import KeyedRecompute, bucket_of
 
 PAGE_SCORE_COLUMNS = ["crawl_id", "part_id", "as_of", "dormant", "rating"]
 PAGE_SCORE_SCHEMA = StructType([
@@ -75,7 +75,12 @@ def _new_chart_rows(batch: DataFrame, handler: KeyedRecompute, batch_id: int) ->
     pages = batch.where(F.col("kind") == "chart")
     before = handler.staged_before(spark, batch_id)
     if before is not None:
-        pages = pages.join(before.select("snap_id").distinct(), "snap_id", "left_anti")
+        # Copies of a page share its run and part, hence its bucket: only the
+        # buckets this batch touches are read.
+        buckets = [r[0] for r in pages.select(bucket_of(["crawl_id", "subject"]))
+                   .distinct().collect()]
+        seen = before.where(F.col("_bucket").isin(buckets)).select("snap_id").distinct()
+        pages = pages.join(seen, "snap_id", "left_anti")
     points = (ex.extract_demand_series(pages).where(F.col("error").isNull())
               .select("snap_id", "seq", *dm.CHART, "point_pos", "day", "searches", "captured_at"))
     markers = (pages.select("snap_id", "seq", "crawl_id", F.col("subject").alias("part_id"),
