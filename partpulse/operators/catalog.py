@@ -105,8 +105,9 @@ def latest_products(kept: DataFrame) -> DataFrame:
     return kept.groupBy(*PRODUCT).agg(best.alias("_r")).select(*PRODUCT, "_r.*")
 
 
-def project_catalog(latest: DataFrame) -> DataFrame:
-    """Catalog columns from the winning rows; the price is read when plain."""
+def project_catalog(latest: DataFrame, extra=()) -> DataFrame:
+    """Catalog columns from the winning rows; the price is read when plain.
+    ``extra`` names further columns of the winning rows to keep."""
     return latest.select(
         *PRODUCT,
         attr(CATALOG_HEADERS["mfr_part"]).alias("mfr_part"),
@@ -114,7 +115,8 @@ def project_catalog(latest: DataFrame) -> DataFrame:
         coerce_price(attr(CATALOG_HEADERS["price_text"])).alias("price"),
         attr(CATALOG_HEADERS["price_text"]).alias("price_text"),
         attr(CATALOG_HEADERS["part_status"]).alias("part_status"),
-        attr(CATALOG_HEADERS["supplier"]).alias("supplier"))
+        attr(CATALOG_HEADERS["supplier"]).alias("supplier"),
+        *extra)
 
 
 def catalog_from_rows(rows: DataFrame) -> DataFrame:

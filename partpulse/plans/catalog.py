@@ -50,9 +50,7 @@ def build_catalog(snapshots: DataFrame, categories: DataFrame,
 def catalog_with_capture(rows: DataFrame) -> DataFrame:
     """Catalog rows plus the capture time of each winning listing row."""
     kept = cat.complete_rows(rows.select(*ROW_COLUMNS)).drop("end_seq")
-    latest = cat.latest_products(kept)
-    return cat.project_catalog(latest).join(
-        latest.select(*cat.PRODUCT, "captured_at"), cat.PRODUCT)
+    return cat.project_catalog(cat.latest_products(kept), extra=["captured_at"])
 
 
 def store_catalog(catalog: DataFrame, store_path: str) -> None:
