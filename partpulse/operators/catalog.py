@@ -18,7 +18,7 @@ entries:
 
 Copies are dropped map-side first (partial aggregation), so a row stored many
 times is reduced before it moves. Rows are then joined to their page's
-verdict on the page key ``(crawl_id, seq)`` and grouped by product; only the
+acceptance on the page key ``(crawl_id, seq)`` and grouped by product; only the
 one-row-per-page summary is shuffled by crawl for the page window. No step
 gathers a whole crawl's rows in one place.
 """
@@ -65,25 +65,25 @@ def summarize_pages(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"))
 
 
-def judge_pages(pages: DataFrame) -> DataFrame:
+def classify_pages(pages: DataFrame) -> DataFrame:
     """Add ``eligible``, ``accepted`` and the crawl's ``end_seq`` to page summaries."""
     eligible = (~F.col("has_null_id")) & (F.size("product_ids") > 0)
     by_crawl = Window.partitionBy("crawl_id").orderBy("seq")
     before = by_crawl.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("crawl_id")
     prev = F.last(F.when(F.col("eligible"), F.col("product_ids")), ignorenulls=True).over(before)
-    judged = (pages.withColumn("eligible", eligible)
+    classified = (pages.withColumn("eligible", eligible)
               .withColumn("_prev", prev)
               .withColumn("accepted", F.col("eligible")
                           & (F.col("_prev").isNull() | (F.col("_prev") != F.col("product_ids"))))
               .drop("_prev"))
-    return judged.withColumn(
+    return classified.withColumn(
         "end_seq", F.min(F.when(F.col("accepted") & ~F.col("has_next"), F.col("seq"))).over(whole))
 
 
 def drop_stale_pages(rows: DataFrame) -> DataFrame:
     """Acceptance flag of every listing page."""
-    return judge_pages(summarize_pages(dedupe_rows(rows))).select(*PAGE, "accepted")
+    return classify_pages(summarize_pages(dedupe_rows(rows))).select(*PAGE, "accepted")
 
 
 def complete_rows(rows: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def complete_rows(rows: DataFrame) -> DataFrame:
     ``rows`` may carry any extra columns; they are kept.
     """
     deduped = dedupe_rows(rows)
-    pages = judge_pages(summarize_pages(deduped))
+    pages = classify_pages(summarize_pages(deduped))
     kept_pages = (pages.where(F.col("accepted") & (F.col("seq") <= F.col("end_seq")))
                   .select(*PAGE, "end_seq"))
     return deduped.join(kept_pages, PAGE)
@@ -130,7 +130,7 @@ def crawl_report(rows: DataFrame) -> DataFrame:
     """Per crawl: pages, accepted, stale, null-id pages, completion and yield."""
     cols = ["crawl_id", "seq", "row_pos", "has_next", "product_id"]
     deduped = dedupe_rows(rows.select(*cols))
-    pages = judge_pages(summarize_pages(deduped))
+    pages = classify_pages(summarize_pages(deduped))
     per_crawl = pages.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_if("accepted").alias("accepted"),

@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for checking them against a second engine.
+"""Plain-SQL statements of the jobs' results, for checking them with a second engine.
 
 Each ``<job>.sql`` file beside the operator or plan module that implements the
 job states the job's result in plain SQL over the stored tables (registered as

@@ -1,6 +1,6 @@
 """Keyed recomputation for streams whose results depend on whole groups.
 
-Catalog crawls and demand charts are judged as a whole (a late page can
+Catalog crawls and demand charts are evaluated as a whole (a late page can
 change which pages are accepted), so their results cannot be appended once
 and forgotten. Each micro-batch therefore:
 

@@ -23,7 +23,7 @@ charts = st.lists(
     min_size=1, max_size=120)
 
 
-def reference_rating(points):
+def pandas_rating(points):
     """Scoring stated with pandas: windows by calendar, EWMA by ``ewm``."""
     df = pd.DataFrame(points, columns=["pos", "day", "x"]).sort_values(["day", "pos"])
     df = df[df.day <= END]
@@ -50,7 +50,7 @@ def test_rating_equals_pandas(spark, chart):
     df = spark.createDataFrame(rows, "part_id string, crawl_id string, point_pos int, day date, "
                                      "searches bigint, captured_at timestamp")
     got = dm.demand_score(df).collect()[0]["rating"]
-    want = reference_rating(points)
+    want = pandas_rating(points)
     if want is None:
         assert got is None
     else:
