@@ -13,7 +13,8 @@ import os
 import re
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
-_FOLDERS = [os.path.join(_HERE, "operators"), os.path.join(_HERE, "plans")]
+_FOLDERS = [os.path.join(_HERE, "operators"), os.path.join(_HERE, "plans"),
+            os.path.join(_HERE, "streaming")]
 # Shared pieces that only serve as includes.
 PIECES = frozenset({"chart_scores", "accepted_pages", "kept_rows", "valid_documents",
                     "chart_points"})
