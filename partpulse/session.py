@@ -37,16 +37,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stateful jobs (stores, commit logs, stream checkpoints) keep their files
-    under it. Only when the setting is absent, as in a local session, a fresh
-    local folder is made and registered.
+    under it. Only when no checkpoint folder is configured, as in a local
+    session, a fresh local folder is made and registered with the context
+    (the setting itself cannot change while the application runs).
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="partpulse-ckpt-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="partpulse-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
     return root
 
 

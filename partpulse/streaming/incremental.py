@@ -4,8 +4,9 @@ Catalog crawls and demand charts are evaluated as a whole (a late page can
 change which pages are accepted), so their results cannot be appended once
 and forgotten. Each micro-batch therefore:
 
-1. stages its rows under ``staged/batch_id=N/_bucket=B`` (``B`` a hash bucket
-   of the group key, so later reads of a few groups prune to their buckets);
+1. stages its rows under ``staged/batch_id=N``, clustered and sorted by a hash
+   bucket of the group key, so a later read of a few buckets skips the other
+   row groups by their statistics;
 2. recomputes the groups it touched from all staged rows of those groups;
 3. writes the new results under ``results/batch_id=N`` and the touched keys
    under ``versions/batch_id=N``.
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from partpulse.sources.tables import path_exists
 
 # Hash buckets of staged rows. A micro-batch rereads only the buckets of the
-# groups it touched, so more buckets mean less rereading per batch; each batch
-# writes at most one file per bucket it touches.
-BUCKETS = 512
+# groups it touched; staged files are sorted by bucket, so Parquet row-group
+# statistics let the read skip the others.
+BUCKETS = 128
 
 
 def bucket_of(keys) -> F.Column:
@@ -58,7 +59,8 @@ class KeyedRecompute:
         rows = self.prepare(batch, self, batch_id) if self.prepare else batch
         staged_now = self._path("staged", f"batch_id={batch_id}")
         (rows.withColumn("_bucket", bucket_of(self.keys)).repartition("_bucket")
-         .write.mode("overwrite").partitionBy("_bucket").parquet(staged_now))
+         .sortWithinPartitions("_bucket")
+         .write.mode("overwrite").parquet(staged_now))
         touched = spark.read.parquet(staged_now).select(*self.keys, "_bucket").distinct()
         buckets = [r["_bucket"] for r in touched.select("_bucket").distinct().collect()]
         staged = (spark.read.parquet(self._path("staged"))

@@ -14,9 +14,8 @@ def data_dir(sf: str) -> str:
 def spark(tmp_path_factory):
     s = build_session(app="partpulse-tests", master="local[8]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
         ck = str(tmp_path_factory.mktemp("checkpoints"))
-        s.conf.set("spark.checkpoint.dir", ck)
         s.sparkContext.setCheckpointDir(ck)
     yield s
     s.stop()
