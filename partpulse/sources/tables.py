@@ -50,10 +50,14 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     """Spread pages over all cores before a per-page parse, when the scan
     yields fewer tasks than there are cores (a few large files or row
     groups). Large inputs already have many more scan tasks than cores and
-    are left as they are, so this never adds a shuffle at scale."""
+    are left as they are, so this never adds a shuffle at scale.
+
+    Pages are hashed on ``snap_id``: retries place rows the same way without
+    a sort, and copies of a page land together, so deduplicating extracted
+    rows by ``snap_id`` then needs no shuffle of its own."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
+        return pages.repartition(cores, "snap_id")
     return pages
 
 
