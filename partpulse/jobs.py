@@ -67,6 +67,7 @@ def build_manufacturer_catalog(spark: SparkSession, folder: str,
 
 
 def catalog_from_rows(spark, folder):
+    """Catalog rows of complete crawls from the stored listing rows."""
     return cat.catalog_from_rows(_t(spark, folder, "listing_rows"))
 
 
@@ -82,34 +83,40 @@ def category_crawl_yield(spark, folder):
 
 
 def extract_listing_rows(spark, folder):
+    """Header-keyed rows of every captured listing page."""
     rows = ex.extract_listing_rows(_pages(spark, folder, "listing"))
     return rows.select("snap_id", "crawl_id", "seq", "row_pos", "has_next", "attrs")
 
 
 def extract_product_fields(spark, folder):
+    """Product id, model, name and links of every listing page row."""
     rows = ex.extract_listing_rows(_pages(spark, folder, "listing"))
     return rows.select("snap_id", "row_pos", "product_id", "product_model", "product_name",
                        "product_url", "specs_url", "image_url", "supplier_url")
 
 
 def summarize_pages(spark, folder):
+    """Per listing page: sorted product ids, null-id and Next flags, row count."""
     rows = _t(spark, folder, "listing_rows")
     return cat.summarize_pages(cat.dedupe_rows(rows.select(
         "crawl_id", "seq", "row_pos", "product_id", "has_next")))
 
 
 def drop_stale_pages(spark, folder):
+    """Whether each listing page is accepted by its crawl."""
     return cat.drop_stale_pages(_t(spark, folder, "listing_rows").select(
         "crawl_id", "seq", "row_pos", "product_id", "has_next"))
 
 
 def complete_crawls(spark, folder):
+    """Rows of accepted pages up to each crawl's end, with the end page."""
     rows = _t(spark, folder, "listing_rows").select(
         "crawl_id", "seq", "row_pos", "product_id", "has_next")
     return cat.complete_rows(rows).select("crawl_id", "seq", "row_pos", "product_id", "end_seq")
 
 
 def latest_products(spark, folder):
+    """The last-seen row of each product within each complete crawl."""
     kept = cat.complete_rows(_t(spark, folder, "listing_rows").select(
         "crawl_id", "seq", "row_pos", "product_id", "has_next", "attrs"))
     return cat.latest_products(kept.drop("end_seq", "has_next")).select(
@@ -117,10 +124,12 @@ def latest_products(spark, folder):
 
 
 def coerce_prices(spark, folder):
+    """Every distinct listing price text with its number where plain."""
     return cat.coerce_prices(_t(spark, folder, "listing_rows"))
 
 
 def parse_stock_counts(spark, folder):
+    """Every distinct listing stock text read with the count-label rule."""
     from partpulse.functions.text import parse_count
     texts = (_t(spark, folder, "listing_rows")
              .select(cat.attr(cat.STOCK_HEADER).alias("stock_text"))
@@ -129,26 +138,31 @@ def parse_stock_counts(spark, folder):
 
 
 def crawl_report(spark, folder):
+    """Per crawl: pages seen, accepted and stale, completion and yield."""
     return cat.crawl_report(_t(spark, folder, "listing_rows"))
 
 
 def repriced_products(spark, folder):
+    """Products shown at several prices within one complete crawl."""
     kept = cat.complete_rows(_t(spark, folder, "listing_rows").select(
         "crawl_id", "seq", "row_pos", "product_id", "has_next", "attrs"))
     return cat.repriced_products(kept)
 
 
 def products_in_many_crawls(spark, folder):
+    """Product ids the catalog holds from two or more crawls."""
     return cat.products_in_many_crawls(catalog_from_rows(spark, folder))
 
 
 def manufacturer_catalog_summary(spark, folder):
+    """Per listed manufacturer: products, active, obsolete, priced, price range."""
     kept = cat.complete_rows(_t(spark, folder, "listing_rows").select(
         "crawl_id", "seq", "row_pos", "product_id", "has_next", "attrs"))
     return cat.manufacturer_catalog_summary(cat.latest_products(kept.drop("end_seq")))
 
 
 def supplier_price_summary(spark, folder):
+    """Per catalog supplier: product counts and price statistics."""
     return cat.supplier_price_summary(catalog_from_rows(spark, folder))
 
 
@@ -164,48 +178,58 @@ def read_stored_catalog(spark, folder):
 
 
 def catalog_vs_store_changes(spark, folder):
+    """Models whose new catalog status or price differs from the store."""
     built = catalog_plan.catalog_with_capture(_t(spark, folder, "listing_rows"))
     docs = stored.read_stored_catalog(_t(spark, folder, "stored_products"))
     return stored.catalog_vs_store_changes(built, docs)
 
 
 def new_catalog_models(spark, folder):
+    """Catalog models the document store does not hold yet."""
     docs = stored.read_stored_catalog(_t(spark, folder, "stored_products"))
     return stored.new_catalog_models(catalog_from_rows(spark, folder), docs)
 
 
 def normalize_offer_text(spark, folder):
+    """Offer texts cleaned with the page whitespace rule."""
     return inv.normalize_offer_text(_t(spark, folder, "offers"))
 
 
 # ------------------------------------------------------------------- demand
 
 def demand_score(spark, folder):
+    """Rating, window shares and dormancy of every demand chart."""
     return dm.demand_score(_t(spark, folder, "demand"))
 
 
 def flag_dormant(spark, folder):
+    """Window point and zero counts of every chart and its dormancy."""
     return dm.flag_dormant(_t(spark, folder, "demand"))
 
 
 def ewma_series(spark, folder):
+    """The exponentially weighted mean at every chart point."""
     return dm.ewma_series(_t(spark, folder, "demand"))
 
 
 def search_distribution(spark, folder):
+    """Share of points at each search count over the trailing three months."""
     return dm.search_distribution(_t(spark, folder, "demand"))
 
 
 def trailing_demand(spark, folder):
+    """Chart points of the six months up to each chart's capture day."""
     return dm.trailing_demand(_t(spark, folder, "demand"))
 
 
 def extract_demand_series(spark, folder):
+    """Daily points cut out of every chart page, with parse errors."""
     return ex.extract_demand_series(_pages(spark, folder, "chart")).select(
         "snap_id", "crawl_id", "part_id", "point_pos", "chart_part", "day", "searches", "error")
 
 
 def in_stock_demand(spark, folder):
+    """Demand points of charts whose run and part have a usable offer."""
     cleaned = inv.clean_offers(_t(spark, folder, "offers"))
     return dm.in_stock_demand(_t(spark, folder, "demand"), cleaned).select(
         "crawl_id", "part_id", "point_pos", "day", "searches")
@@ -213,6 +237,7 @@ def in_stock_demand(spark, folder):
 
 def chart_requests(spark, folder, duration: int = 5,
                    base: str = "https://brokers.example/members/search/PartGraph.aspx"):
+    """The chart page address to request for every watched part."""
     from partpulse.functions.text import percent_encode
     parts = _t(spark, folder, "watch_parts").select("part_id").where(
         F.col("part_id").isNotNull()).distinct()
@@ -221,14 +246,17 @@ def chart_requests(spark, folder, duration: int = 5,
 
 
 def score_history(spark, folder):
+    """Each chart's rating as of every month end up to its capture."""
     return dm.score_history(_t(spark, folder, "demand"))
 
 
 def weekly_search_totals(spark, folder):
+    """Weekly points and searches of each part's latest chart."""
     return reports.weekly_search_totals(_t(spark, folder, "demand"))
 
 
 def approx_search_quantiles(spark, folder):
+    """Approximate search-count quantiles of each part's latest chart."""
     return reports.approx_search_quantiles(_t(spark, folder, "demand"))
 
 
@@ -241,10 +269,12 @@ def demand_quality_report(spark, folder):
 
 
 def rating_change_between_runs(spark, folder):
+    """How each part's rating moved between consecutive runs."""
     return reports.rating_change_between_runs(_t(spark, folder, "demand"))
 
 
 def page_demand_scores(spark, folder):
+    """Rating of the newest chart page of every run and part."""
     return inventory_plan.page_demand_scores(_pages(spark, folder, "chart"))
 
 
@@ -268,20 +298,24 @@ def discover_categories(spark, folder):
 
 
 def discover_manufacturer_categories(spark, folder, manufacturer: str = EXAMPLE_MANUFACTURER):
+    """New category links of one manufacturer, appended to a store copy."""
     return _discover(spark, folder, manufacturer)
 
 
 def extract_categories(spark, folder):
+    """Found category links with their count labels on every search page."""
     return ex.extract_categories(_pages(spark, folder, "search")).select(
         "snap_id", "crawl_id", "link_pos", "manufacturer", "name", "url", "label",
         "num_of_products")
 
 
 def parse_category_counts(spark, folder):
+    """Every count label of the search pages with its number."""
     return ex.category_labels(_pages(spark, folder, "search"))
 
 
 def category_count_changes(spark, folder):
+    """Stored count against the latest found count of known categories."""
     return discovery.category_count_changes(_pages(spark, folder, "search"),
                                             _t(spark, folder, "manufacturers"),
                                             _t(spark, folder, "categories"))
@@ -298,6 +332,7 @@ def register_manufacturers(spark, folder):
 
 
 def unregister_manufacturers(spark, folder, names=EXAMPLE_REMOVED):
+    """The registry without the given names, written as a new version."""
     registry = reg.remove_manufacturers(_t(spark, folder, "manufacturers"), names)
     out = os.path.join(fresh_dir(spark, "registry"), "manufacturers")
     tables.write_new_table(registry, out)
@@ -305,19 +340,23 @@ def unregister_manufacturers(spark, folder, names=EXAMPLE_REMOVED):
 
 
 def category_urls(spark, folder, manufacturer=None):
+    """Stored category rows of one manufacturer, or all."""
     return reg.category_urls(_t(spark, folder, "categories"), manufacturer)
 
 
 def dedupe_categories(spark, folder):
+    """One stored row per manufacturer and category name, with copy counts."""
     return reg.dedupe_categories(_t(spark, folder, "categories"))
 
 
 def categories_without_crawl(spark, folder):
+    """Stored category URLs that no listing crawl started from."""
     listing = tables.read_snapshots(spark, folder, "listing", with_html=False)
     return reg.categories_without_crawl(_t(spark, folder, "categories"), listing)
 
 
 def registry_name_clashes(spark, folder):
+    """Registry names that collide once case and spaces are ignored."""
     return reg.registry_name_clashes(_t(spark, folder, "manufacturers"))
 
 
@@ -338,14 +377,17 @@ def ingest_snapshots(spark, folder):
 
 
 def dedupe_snapshots(spark, folder):
+    """One row per captured page with its copy count and html length."""
     return snap.dedupe_snapshots(_t(spark, folder, "snapshots"))
 
 
 def latest_snapshot_per_subject(spark, folder):
+    """The newest capture of every kind and subject."""
     return snap.latest_snapshot_per_subject(_t(spark, folder, "snapshots"))
 
 
 def select_snapshots(spark, folder):
+    """Stock and chart captures of the watched parts."""
     pages = tables.read_snapshots(spark, folder, ["stock", "chart"], with_html=False)
     return (snap.select_snapshots(pages, _t(spark, folder, "watch_parts"))
             .dropDuplicates(["snap_id"]).select(*snap.PAGE_COLUMNS))
@@ -375,12 +417,14 @@ def rate_inventory_tables(spark, folder):
 
 
 def extract_stock_offers(spark, folder):
+    """Offer rows of every captured stock page."""
     return ex.extract_stock_offers(_pages(spark, folder, "stock")).select(
         "snap_id", "crawl_id", "part_id", "row_pos", "quantity", "manufacturer", "company",
         "country")
 
 
 def clean_offers(spark, folder):
+    """Usable offers: one copy, a quantity, blanks normalized."""
     return inv.clean_offers(_t(spark, folder, "offers"))
 
 
@@ -394,6 +438,7 @@ def append_inventory_csv(spark, folder):
 
 
 def union_inventory(spark, folder):
+    """Rated offers from pages and from tables in one table."""
     pages = rate_inventory(spark, folder).withColumn("source", F.lit("pages"))
     tabs = rate_inventory_tables(spark, folder).withColumn("source", F.lit("tables"))
     return inv.union_inventory(pages, tabs).select(
@@ -406,14 +451,17 @@ def _runs(spark, folder):
 
 
 def hot_parts(spark, folder, threshold: float = 1.0):
+    """Runs and parts rated above the threshold."""
     return inv.hot_parts(_runs(spark, folder), threshold)
 
 
 def hottest_parts(spark, folder, k: int = 10):
+    """The k best parts by the rating of their latest run."""
     return inventory_plan.hottest(_runs(spark, folder), k).select("rank", "part_id", "rating")
 
 
 def hottest_in_stock_parts(spark, folder, k: int = 10, threshold: float = 1.0):
+    """The k best in-stock parts rated above the threshold."""
     return inventory_plan.hottest(_runs(spark, folder), k, threshold).select(
         "rank", "part_id", "crawl_id", "rating", "offers")
 
@@ -431,37 +479,45 @@ def hottest_catalog_parts(spark, folder, k: int = 10, threshold: float = 1.0):
 
 
 def broker_coverage(spark, folder):
+    """Per broker company: offers, parts, runs and countries."""
     return reports.broker_coverage(inv.clean_offers(_t(spark, folder, "offers")))
 
 
 def stock_by_country(spark, folder):
+    """Per country: offers, parts and companies."""
     return reports.stock_by_country(inv.clean_offers(_t(spark, folder, "offers")))
 
 
 def approx_distinct_parts_per_company(spark, folder):
+    """Sketched distinct part counts per broker company."""
     return reports.approx_distinct_parts_per_company(_t(spark, folder, "offers"))
 
 
 def parsed_quantity_totals(spark, folder):
+    """Per run and part: offers, plain quantities and their total."""
     return reports.parsed_quantity_totals(inv.clean_offers(_t(spark, folder, "offers")))
 
 
 def top_parts_per_manufacturer(spark, folder, n: int = 3):
+    """The n best-rated parts of each offer manufacturer."""
     rated = inventory_plan.rate_inventory_tables(_t(spark, folder, "offers"),
                                                  _t(spark, folder, "demand"))
     return reports.top_parts_per_manufacturer(rated, n)
 
 
 def dormant_in_stock_parts(spark, folder):
+    """Dormant charts whose parts brokers still stock."""
     cleaned = inv.clean_offers(_t(spark, folder, "offers"))
     return reports.dormant_in_stock_parts(cleaned, _t(spark, folder, "demand"))
 
 
 def watched_parts_without_stock(spark, folder):
+    """Watched parts never captured or captured without offers."""
     stock = _pages(spark, folder, "stock")
     usable = inv.clean_offers(ex.extract_stock_offers(stock).select(*inv.OFFER_COLUMNS))
     return reports.watched_parts_without_stock(_t(spark, folder, "watch_parts"), stock, usable)
 
 
 def offers_for_watch_list(spark, folder):
+    """Latest rated run of every watched part."""
     return reports.offers_for_watch_list(_t(spark, folder, "watch_parts"), _runs(spark, folder))

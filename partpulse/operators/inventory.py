@@ -76,6 +76,7 @@ def latest_run_per_part(runs: DataFrame) -> DataFrame:
 
 
 def hot_parts(runs: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """Rated runs whose rating is strictly above ``threshold``."""
     return runs.where(F.col("rating") > threshold).select(*dm.CHART, "rating", "offers")
 
 

@@ -24,6 +24,7 @@ def registry_search_pages(snapshots: DataFrame, manufacturers: DataFrame,
 
 def found_links(snapshots: DataFrame, manufacturers: DataFrame,
                 manufacturer: str | None = None) -> DataFrame:
+    """Found links on the search pages of registry manufacturers."""
     return ex.extract_categories(registry_search_pages(snapshots, manufacturers, manufacturer))
 
 
