@@ -83,6 +83,8 @@ def rate_inventory(snapshots: DataFrame, watch_parts: DataFrame) -> DataFrame:
     work = watch_parts.select("part_id").where(F.col("part_id").isNotNull()).distinct()
     pages = select_snapshots(snapshots, work)
     offers = newest_page_offers(pages.where(F.col("kind") == "stock"))
+    # Charts of the work list are scored without first filtering them to runs
+    # with offers: that filter would parse the stock pages a second time, while
+    # scoring a chart is a regex cut and one window.
     charts = page_points(pages.where(F.col("kind") == "chart"))
-    rated_charts = charts.join(offers.select(*dm.CHART).distinct(), dm.CHART, "left_semi")
-    return inv.attach_rating(offers, dm.score_points(rated_charts, dm.CHART))
+    return inv.attach_rating(offers, dm.score_points(charts, dm.CHART))
