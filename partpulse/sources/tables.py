@@ -102,3 +102,21 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if _is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def read_document_export(spark: SparkSession, path: str) -> DataFrame:
+    """Documents exported from a document store as JSON lines, in the shape of
+    the ``stored_products`` table.
+
+    Each non-empty line is one document, kept as its raw text so strict
+    validation happens later. ``doc_id`` is the document's ``_id.$oid`` when
+    the line carries one, otherwise a stable hash of the line; ``exported_at``
+    is the modification time of the export file.
+    """
+    lines = (spark.read.text(path)
+             .select(F.col("value").alias("doc"),
+                     F.col("_metadata.file_modification_time").alias("exported_at"))
+             .where(F.length(F.trim(F.col("doc"))) > 0))
+    oid = F.get_json_object(F.col("doc"), "$._id.$oid")
+    doc_id = F.coalesce(oid, F.substring(F.sha2(F.col("doc"), 256), 1, 24))
+    return lines.select(doc_id.alias("doc_id"), "doc", "exported_at")

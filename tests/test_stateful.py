@@ -160,3 +160,19 @@ def test_discovery_stream_appends_each_new_link_once(spark, tmp_path):
     again = discovery.discover_categories(read_table(spark, src, "snapshots"),
                                           read_table(spark, src, "manufacturers"), grown)
     assert again.count() == 0
+
+
+def test_document_export_round_trip(spark, tmp_path):
+    from partpulse.plans import stored
+    from partpulse.sources.tables import read_document_export
+    docs = read_table(spark, data_dir("sf0.01"), "stored_products")
+    path = str(tmp_path / "export")
+    docs.select("doc").write.text(path)
+    back = read_document_export(spark, path)
+    assert rows_of(back.select("doc")) == rows_of(docs.select("doc"))
+    a = stored.read_stored_catalog(back).drop("exported_at", "doc_id")
+    b = stored.read_stored_catalog(docs).drop("exported_at", "doc_id")
+    assert rows_of(a) == rows_of(b)
+    valid_ids = {r["doc_id"] for r in stored.read_stored_catalog(docs).where("valid").collect()}
+    ids_back = {r["doc_id"] for r in stored.read_stored_catalog(back).where("valid").collect()}
+    assert valid_ids <= ids_back
