@@ -25,7 +25,7 @@ from partpulse.plans import discovery
 from partpulse.plans import inventory as inventory_plan
 from partpulse.plans import reports
 from partpulse.plans import stored
-from partpulse.session import fresh_dir
+from partpulse.session import fresh_dir, use_table_time_zone
 from partpulse.shipping import ship_package
 from partpulse.sources import tables
 from partpulse.sources.csv_sink import append_inventory_csv as write_inventory_csv
@@ -37,11 +37,13 @@ EXAMPLE_REMOVED = ("Kelvara Passives", "Oldcastle Micro")
 
 def _t(spark, folder, name):
     ship_package(spark)
+    use_table_time_zone(spark)
     return tables.read_table(spark, folder, name)
 
 
 def _pages(spark, folder, kinds):
     ship_package(spark)
+    use_table_time_zone(spark)
     return tables.read_snapshots(spark, folder, kinds)
 
 

@@ -118,16 +118,18 @@ def resume_inventory_rating(spark: SparkSession, offers: DataFrame, demand: Data
 
 def resume_catalog_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """Restartable catalog build over the stored listing rows."""
-    from partpulse.session import fresh_dir
+    from partpulse.session import fresh_dir, use_table_time_zone
     from partpulse.sources.tables import read_table
+    use_table_time_zone(spark)
     out = fresh_dir(spark, "resume-catalog")
     return resume_catalog_build(spark, read_table(spark, folder, "listing_rows"), out)
 
 
 def resume_inventory_rating_job(spark: SparkSession, folder: str) -> DataFrame:
     """Restartable rating of the stored offers with the stored charts."""
-    from partpulse.session import fresh_dir
+    from partpulse.session import fresh_dir, use_table_time_zone
     from partpulse.sources.tables import read_table
+    use_table_time_zone(spark)
     out = fresh_dir(spark, "resume-inventory")
     return resume_inventory_rating(spark, read_table(spark, folder, "offers"),
                                    read_table(spark, folder, "demand"), out)

@@ -33,6 +33,16 @@ def build_session(app: str = "partpulse", master: str | None = None,
     return spark
 
 
+TABLE_TIME_ZONE = "UTC"
+
+
+def use_table_time_zone(spark: SparkSession) -> None:
+    """Pin the session zone to the one the tables' zone-less timestamps are
+    read in, so capture days do not depend on where a job runs."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != TABLE_TIME_ZONE:
+        spark.conf.set("spark.sql.session.timeZone", TABLE_TIME_ZONE)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -23,7 +23,7 @@ from partpulse.operators import extract as ex
 from partpulse.operators.registry import new_categories
 from partpulse.plans import discovery
 from partpulse.plans.inventory import newest_page_only
-from partpulse.session import fresh_dir
+from partpulse.session import fresh_dir, use_table_time_zone
 from partpulse.shipping import ship_package
 from partpulse.sources.tables import path_exists, read_table, stream_table
 from partpulse.streaming.incremental import KeyedRecompute, bucket_of
@@ -63,6 +63,7 @@ def run_catalog_stream(spark: SparkSession, folder: str, state_dir: str,
 def stream_catalog_build(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog kept current while listing rows arrive."""
     ship_package(spark)
+    use_table_time_zone(spark)
     return run_catalog_stream(spark, folder, fresh_dir(spark, "stream-catalog"))
 
 
@@ -111,6 +112,7 @@ def run_demand_stream(spark: SparkSession, folder: str, state_dir: str,
 def stream_demand_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Chart ratings kept current while chart pages arrive."""
     ship_package(spark)
+    use_table_time_zone(spark)
     return run_demand_stream(spark, folder, fresh_dir(spark, "stream-demand"))
 
 
@@ -140,6 +142,7 @@ def run_offer_stream(spark: SparkSession, folder: str, out_dir: str,
 def stream_extract_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Broker offers extracted from stock pages as they arrive."""
     ship_package(spark)
+    use_table_time_zone(spark)
     return run_offer_stream(spark, folder, fresh_dir(spark, "stream-offers"))
 
 
@@ -178,6 +181,7 @@ def stream_category_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """New category links found continuously, appended to the category store
     batch by batch; returns the appended store rows."""
     ship_package(spark)
+    use_table_time_zone(spark)
     state = fresh_dir(spark, "stream-discovery")
     handler = _DiscoveryBatch(folder, state)
     pages = stream_table(spark, folder, "snapshots").where(F.col("kind") == "search")
