@@ -90,3 +90,15 @@ def test_scan_prunes_columns_and_pushes_filters(spark):
     plan = plan_of(pages.select("snap_id", "subject"))
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,chart)]" in plan
     assert "html" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_jobs_do_not_depend_on_the_session_zone(spark):
+    from partpulse import jobs
+    folder = data_dir("sf0.01")
+    utc = sorted(map(tuple, jobs.demand_score(spark, folder).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        shifted = sorted(map(tuple, jobs.demand_score(spark, folder).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
