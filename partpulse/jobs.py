@@ -366,16 +366,18 @@ def registry_name_clashes(spark, folder):
 
 def ingest_snapshots(spark, folder):
     """Checked intake: good pages (html included) are written by kind, bad
-    pages with their reason to a quarantine table."""
+    pages with their reason to a quarantine table.
+
+    Both are written by one job, partitioned by intake status and kind, so
+    the pages are deduplicated (a shuffle of page bodies) only once:
+    ``intake=accepted`` is the table of good pages by kind and
+    ``intake=quarantined`` the quarantine table."""
     checked = snap.page_checks(_t(spark, folder, "snapshots"))
-    out = fresh_dir(spark, "ingest")
-    good, bad = os.path.join(out, "pages"), os.path.join(out, "quarantine")
-    checked.where(F.col("reason").isNull()).drop("reason").write.partitionBy("kind").parquet(good)
-    checked.where(F.col("reason").isNotNull()).write.parquet(bad)
-    cols = ["snap_id", "crawl_id", "kind", "subject", "seq", "captured_at"]
-    good_rows = spark.read.parquet(good).select(*cols, F.lit(None).cast("string").alias("reason"))
-    bad_rows = spark.read.parquet(bad).select(*cols, "reason")
-    return good_rows.unionByName(bad_rows)
+    out = os.path.join(fresh_dir(spark, "ingest"), "pages")
+    intake = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantined"))
+    checked.withColumn("intake", intake).write.partitionBy("intake", "kind").parquet(out)
+    cols = ["snap_id", "crawl_id", "kind", "subject", "seq", "captured_at", "reason"]
+    return spark.read.parquet(out).select(*cols)
 
 
 def dedupe_snapshots(spark, folder):
