@@ -287,10 +287,13 @@ def _discover(spark, folder, manufacturer=None):
     found = discovery.discover_categories(_pages(spark, folder, "search"),
                                           _t(spark, folder, "manufacturers"), categories,
                                           manufacturer)
-    store = os.path.join(fresh_dir(spark, "category-store"), "categories")
+    base = fresh_dir(spark, "category-store")
+    found_path, store = os.path.join(base, "found"), os.path.join(base, "categories")
+    found.write.parquet(found_path)
+    found_back = spark.read.schema(found.schema).parquet(found_path)
     categories.write.parquet(store)
-    tables.append_table(discovery.as_category_documents(found), store)
-    return found.drop("captured_at")
+    tables.append_table(discovery.as_category_documents(found_back), store)
+    return found_back.drop("captured_at")
 
 
 def discover_categories(spark, folder):
