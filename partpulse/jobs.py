@@ -170,13 +170,17 @@ def supplier_price_summary(spark, folder):
 
 def read_stored_catalog(spark, folder):
     """Typed fields of the exported documents; invalid ones are also written,
-    with their doc_id, to a quarantine table."""
-    docs = stored.read_stored_catalog(_t(spark, folder, "stored_products")).drop("exported_at")
-    quarantine = os.path.join(fresh_dir(spark, "stored-quarantine"), "invalid_documents")
-    (_t(spark, folder, "stored_products").select("doc_id", "doc")
-     .join(docs.where(~F.col("valid")).select("doc_id"), "doc_id", "left_semi")
-     .write.parquet(quarantine))
-    return docs
+    with their doc_id and text, to a quarantine table. Documents are parsed
+    once: the typed table is written and both outputs read from it."""
+    raw = _t(spark, folder, "stored_products")
+    base = fresh_dir(spark, "stored-catalog")
+    typed_path = os.path.join(base, "documents")
+    stored.read_stored_catalog(raw).drop("exported_at").write.parquet(typed_path)
+    typed = spark.read.parquet(typed_path)
+    (raw.select("doc_id", "doc")
+     .join(typed.where(~F.col("valid")).select("doc_id"), "doc_id", "left_semi")
+     .write.parquet(os.path.join(base, "invalid_documents")))
+    return typed
 
 
 def catalog_vs_store_changes(spark, folder):
