@@ -127,10 +127,16 @@ def catalog_from_rows(rows: DataFrame) -> DataFrame:
 
 
 def crawl_report(rows: DataFrame) -> DataFrame:
-    """Per crawl: pages, accepted, stale, null-id pages, completion and yield."""
+    """Per crawl: pages, accepted, stale, null-id pages, completion and yield.
+
+    The yield is counted from the id lists of the accepted pages up to the
+    end, which the page window has already brought together per crawl, so
+    no row is shuffled again to count products."""
     cols = ["crawl_id", "seq", "row_pos", "has_next", "product_id"]
-    deduped = dedupe_rows(rows.select(*cols))
-    pages = classify_pages(summarize_pages(deduped))
+    pages = classify_pages(summarize_pages(dedupe_rows(rows.select(*cols))))
+    kept_ids = (pages.where(F.col("accepted") & (F.col("seq") <= F.col("end_seq")))
+                .select("crawl_id", F.explode("product_ids").alias("product_id")))
+    products = kept_ids.groupBy("crawl_id").agg(F.count_distinct("product_id").alias("products"))
     per_crawl = pages.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_if("accepted").alias("accepted"),
@@ -138,13 +144,10 @@ def crawl_report(rows: DataFrame) -> DataFrame:
         F.count_if("has_null_id").alias("null_id_pages"),
         F.min("end_seq").alias("end_seq"),
         F.sum("rows").alias("rows"))
-    kept = deduped.join(pages.where(F.col("accepted") & (F.col("seq") <= F.col("end_seq")))
-                        .select(*PAGE), PAGE)
-    products = kept.groupBy("crawl_id").agg(F.count_distinct("product_id").alias("products"))
     return (per_crawl.join(products, "crawl_id", "left")
             .select("crawl_id", "pages", "accepted", "stale", "null_id_pages",
                     F.col("end_seq").isNotNull().alias("complete"), "end_seq",
-                    F.coalesce("products", F.lit(0)).alias("products"), "rows"))
+                    F.coalesce("products", F.lit(0)).cast("bigint").alias("products"), "rows"))
 
 
 def repriced_products(kept: DataFrame) -> DataFrame:
