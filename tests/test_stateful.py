@@ -176,3 +176,18 @@ def test_document_export_round_trip(spark, tmp_path):
     valid_ids = {r["doc_id"] for r in stored.read_stored_catalog(docs).where("valid").collect()}
     ids_back = {r["doc_id"] for r in stored.read_stored_catalog(back).where("valid").collect()}
     assert valid_ids <= ids_back
+
+
+def test_ingest_writes_accepted_pages_by_kind_and_quarantine(spark):
+    import glob
+    folder = data_dir("odd")
+    result = jobs.ingest_snapshots(spark, folder)
+    out = result.inputFiles()[0].split("/intake=")[0].replace("file:", "")
+    accepted = spark.read.parquet(os.path.join(out, "intake=accepted"))
+    quarantined = spark.read.parquet(os.path.join(out, "intake=quarantined"))
+    assert "html" in accepted.columns and accepted.where(F.col("html").isNull()).count() == 0
+    assert glob.glob(os.path.join(out, "intake=accepted", "kind=*"))
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
+    snaps = read_table(spark, folder, "snapshots")
+    assert accepted.count() + quarantined.count() == snaps.select("snap_id").distinct().count()
+    assert accepted.select("snap_id").distinct().count() == accepted.count()
