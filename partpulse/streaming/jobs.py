@@ -54,6 +54,8 @@ def catalog_stream(rows: DataFrame, state_dir: str):
 
 def run_catalog_stream(spark: SparkSession, folder: str, state_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the catalog stream over the listing rows folder until all present
+    files are read, keeping state in ``state_dir``; returns the current catalog."""
     rows = stream_table(spark, folder, "listing_rows", max_files_per_trigger)
     writer, handler = catalog_stream(rows, state_dir)
     _run(writer, os.path.join(state_dir, "_checkpoint"))
@@ -102,6 +104,8 @@ def _score_newest_pages(staged: DataFrame) -> DataFrame:
 
 def run_demand_stream(spark: SparkSession, folder: str, state_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the chart-rating stream over the captured pages until all present
+    files are read, keeping state in ``state_dir``; returns the current ratings."""
     pages = stream_table(spark, folder, "snapshots", max_files_per_trigger)
     handler = KeyedRecompute(state_dir, dm.CHART, _score_newest_pages, prepare=_new_chart_rows)
     _run(pages.where(F.col("kind") == "chart").writeStream.foreachBatch(handler),
