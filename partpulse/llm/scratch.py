@@ -1,0 +1,14 @@
+"""Intermediate tables in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from partpulse.session import fresh_dir
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once as a table and read back: later uses neither repeat the work nor need its executors."""
+    folder = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
