@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from partpulse.llm.texts import WORD_BYTES, SpanHasher, joined, mix, runs
+from partpulse.llm.texts import WORD_BYTES, SpanHasher, grouped, joined, mix, runs
 
 BITS = 20
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -56,8 +56,9 @@ def logistic(x: np.ndarray) -> np.ndarray:
 def fit(texts: list[bytes], labels: np.ndarray, bits: int = BITS, passes: int = 4, alpha: float = 0.5,
         beta: float = 1.0, l1: float = 1e-4, l2: float = 1e-4) -> np.ndarray:
     """Weights of all features after follow-the-regularised-leader updates, document by document."""
-    rows, numbers, values = features(texts, bits)
-    at = np.searchsorted(rows, np.arange(len(texts) + 1))
+    parts = [features(texts[a:b], bits) for a, b in grouped([len(t) for t in texts])]
+    numbers, values = (np.concatenate([p[k] for p in parts]) if parts else np.zeros(0, np.int64) for k in (1, 2))
+    at = np.append(0, np.cumsum([n for p in parts for n in np.unique(p[0], return_counts=True)[1]])).astype(np.int64)
     z, squares = np.zeros(1 << bits), np.zeros(1 << bits)
 
     def weights(z: np.ndarray, squares: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from partpulse.llm.texts import LOWER_WORDS, SpanHasher, joined, runs
+from partpulse.llm.texts import LOWER_WORDS, SpanHasher, grouped, joined, runs
 
 WINDOW = 32
 HIDDEN = 8
@@ -131,7 +131,9 @@ def _log_odds(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
 
 def fit(texts: list[bytes], labels: np.ndarray, updates: int = 500, rate: float = 0.02, seed: int = 5) -> Network:
     """Learn from whole labelled texts; each is represented by its most suspicious window and one other."""
-    slots, first = _words(texts)
+    parts = [_words(texts[a:b]) for a, b in grouped([len(t) for t in texts])]
+    slots = np.concatenate([np.zeros((0, len(PARTS)), np.int32), *(p[0] for p in parts)])
+    first = np.append(0, np.cumsum([n for p in parts for n in np.diff(p[1])])).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     labels = np.asarray(labels, np.float32)
     share = float(np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99))
