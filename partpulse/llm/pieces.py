@@ -237,4 +237,4 @@ def encode_documents(docs: DataFrame, model: str, text: str = "text") -> DataFra
 
         return encode
 
-    return add_columns(docs, text, fields, make, most=4 << 20)
+    return add_columns(docs, text, fields, make, most=10 << 20)
