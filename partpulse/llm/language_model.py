@@ -23,15 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.llm.scratch import written
-from partpulse.llm.texts import LOWER_WORDS, SpanHasher, grouped, joined, mix, runs
+from partpulse.llm.texts import LOWER_WORDS, SpanHasher, grouped, joined, mix, portions, runs
 from partpulse.shipping import ship_package
 
 FREQUENT = 20_000
 BACKOFF = 0.4
 #: Texts that show which words are frequent. Which words these are changes how pairs travel, never a score.
 SAMPLED_TEXTS = 2_000
-#: Text whose pairs meet in one partition.
-PARTITION_BYTES = 64 << 20
+#: Text whose pairs meet in one partition, and the least number of partitions, which keeps small corpora spread out.
+PARTITION_BYTES = 32 << 20
+LEAST_PARTITIONS = 16
 _START = np.uint64(1)
 #: Bits of a pair's second word; frequent words are numbered below half of that range.
 _LOW = np.uint64(28)
@@ -111,7 +112,7 @@ def score_pairs(texts: DataFrame, partitions: int, min_count: int) -> DataFrame:
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Known(sent.value[0])
-        for batch in batches:
+        for batch in portions(batches):
             parts: dict[int, list] = {side: [] for side in _SIDES.values()}
             for start, _, group in _bodies(batch):
                 text, before, word = word_pairs(group)
@@ -180,7 +181,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     numbered = docs.select(F.col(id_column).alias("id"), F.xxhash64(body).alias("key"), body.alias("body"), F.octet_length(body).alias("size"))
     kind = numbered.schema["id"].dataType.simpleString()
     rows = written(numbered.mapInArrow(count, f"id {kind}, key long, n_words long"), "word-counts")
-    sums = score_pairs(texts, -(-total // PARTITION_BYTES) or 1, min_count).groupBy("key").agg(F.sum("score").alias("score"))
+    sums = score_pairs(texts, max(LEAST_PARTITIONS, -(-total // PARTITION_BYTES)), min_count).groupBy("key").agg(F.sum("score").alias("score"))
     copies = rows.groupBy("key").agg(F.count("*").alias("copies"))
     scores = copies.join(sums, "key").select("key", (F.col("score") / F.col("copies")).alias("log_score"))
     return (rows.join(scores, "key", "left").select(

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.llm.scratch import written
-from partpulse.llm.texts import CHUNK_BYTES, SpanHasher, grouped, joined, mix
+from partpulse.llm.texts import CHUNK_BYTES, SpanHasher, grouped, joined, mix, portions
 from partpulse.shipping import ship_package
 
 #: Text whose anchors meet in one bucket.
@@ -84,9 +84,7 @@ def _received(table: pa.Table, name: str, kind: type) -> np.ndarray:
 def repeated_grams(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """For each text ``key`` with anchors that occur more than once anywhere, their ``grams``."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in portions(batches):
             once = np.sort(np.unique(batch.column("key").to_numpy(), return_index=True)[1])  # copies of a text count once
             batch = batch.take(pa.array(once))
             values, keys = batch.column("body").cast(pa.binary()), batch.column("key").to_numpy()
@@ -119,7 +117,7 @@ def repeated_strings(texts: DataFrame, length: int, buckets: int) -> DataFrame:
     """Byte ranges (``start``, ``end``) covered by strings that also start earlier, of the texts with ``place`` and
     ``key``. ``texts`` has the ``grams`` to look at and is ordered by both."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             values, grams = batch.column("body").cast(pa.binary()), batch.column("grams")
             places, keys = batch.column("place").to_numpy(), batch.column("key").to_numpy()
             found: list[tuple] = []

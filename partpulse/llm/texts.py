@@ -14,6 +14,8 @@ from partpulse.shipping import ship_package
 
 #: Texts are worked on in groups of about this many bytes, which bounds the arrays of a task.
 CHUNK_BYTES = 1 << 20
+#: What a task finds in about so many bytes of text is sent on together.
+PORTION_BYTES = 12 << 20
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -80,6 +82,13 @@ def grouped(sizes: list[int], most: int = CHUNK_BYTES) -> Iterator[tuple[int, in
         yield start, len(sizes)
 
 
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about PORTION_BYTES, by their column ``size``, which bounds a task's memory."""
+    for batch in batches:
+        for start, end in grouped(batch.column("size").to_pylist(), PORTION_BYTES):
+            yield batch.slice(start, end - start)
+
+
 def add_columns(docs: DataFrame, text: str, fields: T.StructType,
                 make: Callable[[], Callable[[list[bytes]], list]], most: int = CHUNK_BYTES) -> DataFrame:
     """``docs`` with columns computed from the UTF-8 bytes of each text (null: empty).

@@ -24,6 +24,7 @@ def brute_force(texts):
 def test_equals_brute_force(documents, monkeypatch, frequent, size):
     monkeypatch.setattr(language_model, "FREQUENT", max(frequent, 1))
     monkeypatch.setattr(language_model, "PARTITION_BYTES", size)
+    monkeypatch.setattr(language_model, "LEAST_PARTITIONS", 1)
     r = random.Random(4)
     vocabulary = ["".join(r.choices("abcdé", k=r.randint(1, 5))) for _ in range(80)]
     texts = [" ".join(r.choices(vocabulary, weights=range(80, 0, -1), k=r.randint(1, 80))) for _ in range(80)]
