@@ -1,14 +1,14 @@
-"""Restartable batch jobs with per-key atomic commits.
+"""Restartable batch jobs that commit whole keys.
 
-A job's keys (crawls, or runs and parts) are split into a fixed number of
-chunks by a hash of the key. Each chunk is computed from its own input rows
-only, written to a new attempt folder, and then recorded in a commit log.
-Readers only see attempt folders named in the log, so a stop at any point
-leaves either a chunk fully committed or not at all; a restart skips the
-logged chunks and a rerun after completion writes nothing.
+A job's keys are crawls, or runs and parts. Each call takes the keys that no
+earlier call has committed, splits their rows once into chunks by a hash of the
+key, and computes and commits one chunk after the other. A commit is one row of
+the log that names a folder with the chunk's results and its keys. Readers see
+only folders named in the log, so a stop leaves every key whole or absent.
 
-The commit log holds one row per chunk, so reading it is bounded by the chunk
-count, never by the data.
+Only keys with results are committed: a crawl that is still incomplete is looked
+at again by the next call. How many chunks a call uses has no bearing on what
+was committed before, and a rerun over unchanged input writes nothing.
 """
 
 from __future__ import annotations
@@ -18,118 +18,92 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-DEFAULT_CHUNKS = 8
-DEFAULT_CHUNKS_PER_WAVE = 4
-
-_COMMITS = StructType([StructField("chunk", IntegerType()), StructField("path", StringType())])
+from partpulse import schemas
+from partpulse.operators.catalog import catalog_from_rows
+from partpulse.plans.inventory import rate_inventory_tables
+from partpulse.session import fresh_dir, use_table_time_zone
+from partpulse.sources.tables import path_exists, read_table
 
+DEFAULT_CHUNKS = 8
 
-def chunk_of(keys, chunks: int) -> F.Column:
-    """Chunk number of a key: a stable hash modulo the chunk count."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(chunks)).cast("int")
+_COMMITS = StructType([StructField("path", StringType())])
 
 
-def _commit_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    from partpulse.sources.tables import path_exists
-    path = os.path.join(out_dir, "_commits")
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], _COMMITS)
-    return spark.read.schema(_COMMITS).parquet(path)
+def committed(spark: SparkSession, out_dir: str) -> list[str]:
+    """The committed folders, one per chunk with results."""
+    log = os.path.join(out_dir, "_commits")
+    if not path_exists(spark, log):
+        return []
+    return sorted(r.path for r in spark.read.schema(_COMMITS).parquet(log).collect())
 
 
-def committed(spark: SparkSession, out_dir: str) -> dict:
-    return {r["chunk"]: r["path"] for r in _commit_log(spark, out_dir).collect()}
+def _read(spark: SparkSession, out_dir: str, part: str, schema) -> DataFrame:
+    paths = [os.path.join(p, part) for p in committed(spark, out_dir)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
-def run_chunks(spark: SparkSession, source: DataFrame, keys, compute, out_dir: str,
-               chunks: int = DEFAULT_CHUNKS, max_waves: int | None = None,
-               chunks_per_wave: int = DEFAULT_CHUNKS_PER_WAVE) -> int:
-    """Compute and commit the chunks not yet in the log; returns how many were
-    committed by this call.
+def run_chunks(spark: SparkSession, sources: list[DataFrame], keys: list[str], compute, out_dir: str,
+               chunks: int = DEFAULT_CHUNKS, max_chunks: int | None = None) -> int:
+    """Compute and commit what ``compute(*sources)`` gives for keys not committed yet; returns the chunks committed.
 
-    Pending chunks are processed in waves: one Spark job computes a wave's
-    chunks from their own input rows and writes them partitioned by chunk
-    into a new attempt folder; then the wave's chunks are logged together.
-    ``max_waves`` stops early, as an interruption would."""
-    done = committed(spark, out_dir)
-    pending = [c for c in range(chunks) if c not in done]
-    keyed = source.withColumn("_chunk", chunk_of(keys, chunks))
+    The keys are those of the first source; all sources have the key columns.
+    ``max_chunks`` stops early, as an interruption would."""
+    key_schema = StructType([sources[0].schema[k] for k in keys])
+    done = _read(spark, out_dir, "keys", key_schema)
+    chunk = F.pmod(F.xxhash64(*keys), F.lit(chunks)).cast("int")
+    split = fresh_dir(spark, "pending")
+    paths = []
+    for i, source in enumerate(sources):
+        paths.append(os.path.join(split, str(i)))
+        (source.join(done, keys, "left_anti").select(source.columns).withColumn("_chunk", chunk)
+         .write.partitionBy("_chunk").parquet(paths[-1]))
     written = 0
-    for wave_no, start in enumerate(range(0, len(pending), chunks_per_wave)):
-        if max_waves is not None and wave_no >= max_waves:
+    for number in range(chunks):
+        if written == max_chunks:
             break
-        wave = pending[start:start + chunks_per_wave]
-        part = compute(keyed.where(F.col("_chunk").isin(wave)), wave)
-        attempt = os.path.join(out_dir, "data", f"attempt={uuid.uuid4().hex}")
-        part.write.partitionBy("_chunk").parquet(attempt)
-        log = [(c, os.path.join(attempt, f"_chunk={c}")) for c in wave]
-        spark.createDataFrame(log, _COMMITS).coalesce(1).write.mode("append").parquet(
-            os.path.join(out_dir, "_commits"))
-        written += len(wave)
+        if not path_exists(spark, os.path.join(paths[0], f"_chunk={number}")):
+            continue
+        parts = [spark.read.schema(StructType([*s.schema, StructField("_chunk", StringType())])).parquet(p)
+                 .where(F.col("_chunk") == str(number)).drop("_chunk") for s, p in zip(sources, paths)]
+        attempt = os.path.join(split, f"result-{number}")
+        compute(*parts).write.parquet(attempt)
+        result = spark.read.parquet(attempt)
+        if result.isEmpty():
+            continue
+        folder = os.path.join(out_dir, "data", uuid.uuid4().hex)
+        result.write.parquet(os.path.join(folder, "rows"))
+        result.select(keys).distinct().write.parquet(os.path.join(folder, "keys"))
+        spark.createDataFrame([(folder,)], _COMMITS).coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "_commits"))
+        written += 1
     return written
 
 
-def read_committed(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """The committed output: the chunk folders named in the log (a chunk with
-    no rows has no folder)."""
-    from partpulse.sources.tables import path_exists
-    paths = sorted(p for p in committed(spark, out_dir).values() if path_exists(spark, p))
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
 def resume_catalog_build(spark: SparkSession, rows: DataFrame, out_dir: str,
-                         chunks: int = DEFAULT_CHUNKS, max_waves: int | None = None) -> DataFrame:
-    """Catalog from listing rows, committed crawl by crawl (chunks of crawls)."""
-    from partpulse import schemas
-    from partpulse.operators.catalog import catalog_from_rows
-
-    def compute(part: DataFrame, wave) -> DataFrame:
-        tagged = part.select("crawl_id", "_chunk").distinct()
-        return catalog_from_rows(part.drop("_chunk")).join(tagged, "crawl_id")
-
-    run_chunks(spark, rows, ["crawl_id"], compute, out_dir, chunks, max_waves)
-    return read_committed(spark, out_dir, schemas.CATALOG)
-
-
-def resume_inventory_rating(spark: SparkSession, offers: DataFrame, demand: DataFrame,
-                            out_dir: str, chunks: int = DEFAULT_CHUNKS,
-                            max_waves: int | None = None) -> DataFrame:
-    """Rated offers, committed per run and part (chunks of (crawl_id, part_id)).
+                         chunks: int = DEFAULT_CHUNKS, max_chunks: int | None = None) -> DataFrame:
+    """Catalog from listing rows; complete crawls are committed whole."""
+    run_chunks(spark, [rows], ["crawl_id"], catalog_from_rows, out_dir, chunks, max_chunks)
+    return _read(spark, out_dir, "rows", schemas.CATALOG)
 
-    Offers and charts of one run and part fall in the same chunk, so each
-    chunk is rated from its own rows."""
-    from partpulse import schemas
-    from partpulse.plans.inventory import rate_inventory_tables
-    keys = ["crawl_id", "part_id"]
-    tagged_demand = demand.withColumn("_chunk", chunk_of(keys, chunks))
 
-    def compute(wave_offers: DataFrame, wave) -> DataFrame:
-        wave_demand = tagged_demand.where(F.col("_chunk").isin(wave)).drop("_chunk")
-        rated = rate_inventory_tables(wave_offers.drop("_chunk"), wave_demand)
-        return rated.withColumn("_chunk", chunk_of(keys, chunks))
+def resume_inventory_rating(spark: SparkSession, offers: DataFrame, demand: DataFrame, out_dir: str,
+                            chunks: int = DEFAULT_CHUNKS, max_chunks: int | None = None) -> DataFrame:
+    """Rated offers; those of one run and part are committed together.
 
-    run_chunks(spark, offers, keys, compute, out_dir, chunks, max_waves)
-    return read_committed(spark, out_dir, schemas.INVENTORY)
+    Offers and chart of a run and part fall in the same chunk."""
+    run_chunks(spark, [offers, demand], ["crawl_id", "part_id"], rate_inventory_tables, out_dir, chunks, max_chunks)
+    return _read(spark, out_dir, "rows", schemas.INVENTORY)
 
 
-def resume_catalog_build_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Restartable catalog build over the stored listing rows."""
-    from partpulse.session import fresh_dir, use_table_time_zone
-    from partpulse.sources.tables import read_table
+def resume_catalog_build_job(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Restartable catalog build over the stored listing rows. ``state_dir`` continues an earlier run's results."""
     use_table_time_zone(spark)
-    out = fresh_dir(spark, "resume-catalog")
-    return resume_catalog_build(spark, read_table(spark, folder, "listing_rows"), out)
+    return resume_catalog_build(spark, read_table(spark, folder, "listing_rows"), state_dir or fresh_dir(spark, "resume-catalog"))
 
 
-def resume_inventory_rating_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Restartable rating of the stored offers with the stored charts."""
-    from partpulse.session import fresh_dir, use_table_time_zone
-    from partpulse.sources.tables import read_table
+def resume_inventory_rating_job(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Restartable rating of the stored offers with the stored charts. ``state_dir`` continues an earlier run's results."""
     use_table_time_zone(spark)
-    out = fresh_dir(spark, "resume-inventory")
-    return resume_inventory_rating(spark, read_table(spark, folder, "offers"),
-                                   read_table(spark, folder, "demand"), out)
+    return resume_inventory_rating(spark, read_table(spark, folder, "offers"), read_table(spark, folder, "demand"),
+                                   state_dir or fresh_dir(spark, "resume-inventory"))

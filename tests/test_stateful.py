@@ -23,9 +23,9 @@ def rows_of(df):
 def test_resumed_catalog_equals_one_shot(spark, tmp_path):
     rows = read_table(spark, data_dir("sf0.01"), "listing_rows")
     out = str(tmp_path / "catalog")
-    first = resumable.resume_catalog_build(spark, rows, out, chunks=8, max_waves=1)
+    first = resumable.resume_catalog_build(spark, rows, out, chunks=8, max_chunks=3)
     partial = first.count()
-    second = resumable.resume_catalog_build(spark, rows, out, chunks=8, max_waves=1)
+    second = resumable.resume_catalog_build(spark, rows, out, chunks=8, max_chunks=3)
     final = resumable.resume_catalog_build(spark, rows, out, chunks=8)
     expected = rows_of(catalog_from_rows(rows))
     assert 0 < partial < len(expected)
@@ -41,7 +41,7 @@ def test_resumed_rating_equals_one_shot(spark, tmp_path):
     folder = data_dir("sf0.01")
     offers, demand = read_table(spark, folder, "offers"), read_table(spark, folder, "demand")
     out = str(tmp_path / "rating")
-    resumable.resume_inventory_rating(spark, offers, demand, out, chunks=8, max_waves=1)
+    resumable.resume_inventory_rating(spark, offers, demand, out, chunks=8, max_chunks=3)
     final = resumable.resume_inventory_rating(spark, offers, demand, out, chunks=8)
     expected = inventory_plan.rate_inventory_tables(offers, demand)
     assert rows_of(final.select(*expected.columns)) == rows_of(expected)
