@@ -27,6 +27,11 @@ _IMPLIED_CLOSE = {
 }
 
 
+_TABLE = frozenset(["table"])
+_CELLS = frozenset(["td", "th", "table"])
+_TABLE_PARTS = frozenset("td th tr thead tbody tfoot table".split())
+
+
 class Node:
     __slots__ = ("tag", "attrs", "children", "parent")
 
@@ -95,10 +100,13 @@ class _Builder(HTMLParser):
             self.stack.pop()
 
     def handle_endtag(self, tag):
+        border = _TABLE if tag in _TABLE_PARTS else _CELLS
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
+            if self.stack[i].tag in border:  # a stray end tag closes nothing outside its cell or table
+                return
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
@@ -121,9 +129,3 @@ def body_rows(table: Node):
         elif child.tag == "tr":
             rows.append(child)
     return rows
-
-
-def first(nodes):
-    for n in nodes:
-        return n
-    return None

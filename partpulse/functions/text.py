@@ -5,6 +5,8 @@ All of them stay inside whole-stage code generation; none runs Python.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,6 +69,14 @@ def percent_encode(c) -> Column:
     return F.replace(enc, F.lit("%7E"), F.lit("~"))
 
 
+@cache
+def _unfolded() -> tuple[str, str]:
+    """Lower-case characters that case folding still changes to one other, and what they become."""
+    changed = [c for c in map(chr, range(0x80, 0xD800)) if c == c.lower() != c.casefold() and len(c.casefold()) == 1]
+    return "".join(changed), "".join(c.casefold() for c in changed)
+
+
 def fold_name(c) -> Column:
-    """Registry name folding: trim spaces, collapse inner space runs, lower-case."""
-    return F.lower(F.trim(F.regexp_replace(_col(c), " {2,}", " ")))
+    """Registry name folding: trim spaces, collapse inner space runs, fold case."""
+    lower = F.lower(F.trim(F.regexp_replace(_col(c), " {2,}", " ")))
+    return F.translate(lower, *_unfolded())

@@ -49,11 +49,11 @@ def _pages(spark, folder, kinds):
 
 # ------------------------------------------------------------------ catalog
 
-def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def build_catalog(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Catalog of complete crawls of every stored category link, appended to
-    the catalog store and read back from it."""
+    the catalog store (a new one unless ``store`` names it) and read back from it."""
     built = catalog_plan.build_catalog(_pages(spark, folder, "listing"), _t(spark, folder, "categories"))
-    store = os.path.join(fresh_dir(spark, "catalog-store"), "catalog")
+    store = store or os.path.join(fresh_dir(spark, "catalog-store"), "catalog")
     catalog_plan.store_catalog(built, store)
     return spark.read.parquet(store)
 
@@ -499,6 +499,16 @@ def stock_by_country(spark, folder):
     return reports.stock_by_country(inv.clean_offers(_t(spark, folder, "offers")))
 
 
+def broker_stock_totals(spark, folder):
+    """Quantity offered per run, part and country, texts such as 5K+ as lower bounds."""
+    return reports.broker_stock_totals(inv.clean_offers(_t(spark, folder, "offers")))
+
+
+def part_demand_history(spark, folder):
+    """One daily search history per part from the charts of all runs, the newest capture winning."""
+    return reports.part_demand_history(_t(spark, folder, "demand"))
+
+
 def approx_distinct_parts_per_company(spark, folder):
     """Sketched distinct part counts per broker company."""
     return reports.approx_distinct_parts_per_company(_t(spark, folder, "offers"))
@@ -525,7 +535,7 @@ def dormant_in_stock_parts(spark, folder):
 def watched_parts_without_stock(spark, folder):
     """Watched parts never captured or captured without offers."""
     stock = _pages(spark, folder, "stock")
-    usable = inv.clean_offers(ex.extract_stock_offers(stock).select(*inv.OFFER_COLUMNS))
+    usable = ex.extract_stock_offers(stock).where(F.col("quantity") != "")
     return reports.watched_parts_without_stock(_t(spark, folder, "watch_parts"), stock, usable)
 
 

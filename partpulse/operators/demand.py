@@ -133,26 +133,24 @@ def flag_dormant(demand: DataFrame) -> DataFrame:
 def ewma_series(demand: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
     """The unadjusted exponentially weighted mean at every usable point.
 
-    With ``n`` points ordered by ``(day, point_pos)`` and ``i`` the position,
-    ``yi = S(i) / (1 - a)^(n - i)`` where ``S(i)`` is the running sum of
-    ``x * w * (1 - a)^(n - j)``. Scaling by the newest point keeps every weight
-    at most 1, so nothing overflows.
+    Points are ordered by ``(day, point_pos)`` and cut into blocks. Within a
+    block of ``n`` points and at position ``i``, ``yi = S(i) / (1 - a)^(n - i)``
+    where ``S(i)`` is the running sum of ``x * w * (1 - a)^(n - j)``, plus what
+    the block before weighs by then. Blocks are so long that anything older
+    weighs less than a double can show, and so short that no power underflows.
     """
     a = alpha(span)
     pts = demand.where(usable_point()).select(*CHART, "point_pos", "day", "searches")
     ordered = Window.partitionBy(*CHART).orderBy("day", "point_pos")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rank = F.row_number().over(ordered)
-    n = F.count(F.lit(1)).over(whole)
-    pts = pts.withColumn("_i", rank).withColumn("_n", n)
+    block = int(60 / a) + 1
     decay = F.lit(1.0 - a)
-    term = (F.col("searches") * F.when(F.col("_i") == 1, F.lit(1.0)).otherwise(F.lit(a))
-            * F.pow(decay, (F.col("_n") - F.col("_i")).cast("double")))
-    pts = pts.withColumn("_term", term)
-    return (pts
-            .withColumn("ewma", F.sum("_term").over(running)
-                        / F.pow(decay, (F.col("_n") - F.col("_i")).cast("double")))
+    place = F.row_number().over(ordered) - 1
+    pts = pts.withColumns({"_first": place == 0, "_block": F.floor(place / block), "_left": (block - 1 - place % block).cast("double")})
+    pts = pts.withColumn("_term", F.col("searches") * F.when(F.col("_first"), 1.0).otherwise(a) * F.pow(decay, "_left"))
+    blocks = Window.partitionBy(*CHART).orderBy("_block")
+    before = F.coalesce(F.sum("_term").over(blocks.rangeBetween(-1, -1)), F.lit(0.0))
+    own = F.sum("_term").over(Window.partitionBy(*CHART, "_block").orderBy("day", "point_pos").rowsBetween(Window.unboundedPreceding, 0))
+    return (pts.withColumn("ewma", own / F.pow(decay, "_left") + before * F.pow(decay, F.lit(float(block)) - F.col("_left")))
             .select(*CHART, "point_pos", "day", "searches", "ewma"))
 
 

@@ -54,16 +54,6 @@ def rate_offers(cleaned: DataFrame, demand: DataFrame, span: int = dm.DEFAULT_SP
     return attach_rating(cleaned, dm.chart_scores(in_stock, span))
 
 
-def run_ratings(rated: DataFrame, charts: DataFrame) -> DataFrame:
-    """One row per rated (run, part): rating, offer count and chart capture time.
-
-    ``charts`` holds ``crawl_id, part_id, captured_max``; a run with no chart
-    has a null capture time and sorts last."""
-    per_run = rated.groupBy(*dm.CHART).agg(F.max("rating").alias("rating"),
-                                           F.count(F.lit(1)).alias("offers"))
-    return per_run.join(charts.select(*dm.CHART, "captured_max"), dm.CHART, "left")
-
-
 def latest_run_per_part(runs: DataFrame) -> DataFrame:
     """Per part, the run whose chart was captured last (ties: greatest crawl_id).
 

@@ -63,10 +63,12 @@ def page_points(chart_pages: DataFrame) -> DataFrame:
             .withColumn("as_of", F.to_date("captured_at")))
 
 
-def newest_page_offers(stock_pages: DataFrame) -> DataFrame:
-    """Cleaned offers of the newest stock page per run and part."""
-    offers = newest_page_only(ex.extract_stock_offers(stock_pages))
-    return inv.clean_offers(offers.select(*inv.OFFER_COLUMNS))
+def newest_pages(pages: DataFrame) -> DataFrame:
+    """The ``snap_id`` of the newest page (highest seq, then snap_id) of each kind, run and part.
+
+    Reads page keys only, so pages without any offer count as well."""
+    return (pages.groupBy("kind", "crawl_id", "subject").agg(F.max(F.struct("seq", "snap_id")).alias("_newest"))
+            .select("_newest.snap_id"))
 
 
 def page_demand_scores(chart_pages: DataFrame) -> DataFrame:
@@ -81,8 +83,9 @@ def rate_inventory(snapshots: DataFrame, watch_parts: DataFrame) -> DataFrame:
     The work list is a set matched exactly to page subjects; the newest page
     per run and part is read. Parts with no usable offer are omitted."""
     work = watch_parts.select("part_id").where(F.col("part_id").isNotNull()).distinct()
-    pages = select_snapshots(snapshots, work)
-    offers = newest_page_offers(pages.where(F.col("kind") == "stock"))
+    keys = snapshots.where(F.col("kind").isin("stock", "chart")).select("kind", "crawl_id", "subject", "seq", "snap_id")
+    pages = snapshots.join(newest_pages(select_snapshots(keys, work)), "snap_id", "left_semi")
+    offers = inv.clean_offers(ex.extract_stock_offers(pages.where(F.col("kind") == "stock")).select(*inv.OFFER_COLUMNS))
     # Charts of the work list are scored without first filtering them to runs
     # with offers: that filter would parse the stock pages a second time, while
     # scoring a chart is a regex cut and one window.

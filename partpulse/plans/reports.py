@@ -171,3 +171,37 @@ def watched_parts_without_stock(watch_parts: DataFrame, stock_pages: DataFrame,
             .join(captured, "part_id", "left")
             .select("part_id", F.when(F.col("_page"), F.lit("no_stock"))
                     .otherwise(F.lit("no_page")).alias("status"), "requests"))
+
+
+def broker_stock_totals(offers: DataFrame) -> DataFrame:
+    """Per run, part and country: offers, the sum of the quantities read, how many
+    are lower bounds (a plus sign) and how many texts could not be read.
+
+    A quantity is 1 to 12 digits, plain or in comma-separated groups of three, then
+    optionally K for thousands and a plus sign; spaces around it do not count."""
+    text = F.trim("quantity")
+    digits = F.replace(F.regexp_extract(text, r"^([0-9,]+)[Kk]?\+?$", 1), F.lit(","), F.lit(""))
+    shaped = F.regexp_like(text, F.lit(r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)[Kk]?\+?\z"))
+    read = shaped & F.length(digits).between(1, 12)
+    thousands = F.when(F.regexp_like(text, F.lit("[Kk]")), 1000).otherwise(1)
+    return (offers.withColumns({"_read": F.coalesce(read, F.lit(False)), "_digits": digits, "_times": thousands, "_least": text.endswith("+")})
+            .groupBy("crawl_id", "part_id", "country").agg(
+                F.count("*").alias("offers"),
+                F.coalesce(F.sum(F.when(F.col("_read"), F.expr("try_cast(_digits as bigint)") * F.col("_times"))), F.lit(0)).cast("bigint").alias("quantity"),
+                F.count_if(F.col("_read") & F.col("_least")).alias("at_least"), F.count_if(~F.col("_read")).alias("unread")))
+
+
+def part_demand_history(demand: DataFrame) -> DataFrame:
+    """One row per part and day with a usable point in any chart: the newest chart's
+    searches, and how many charts have the day and how far they disagree.
+
+    Charts are as new as their latest capture; ties go to the greatest run, and
+    within a chart to the last point of the day. Points are first reduced per chart
+    and day, so a part that is in every run never meets in one task whole."""
+    newest = demand.groupBy("crawl_id", "part_id").agg(F.max("captured_at").alias("newest"))
+    days = (demand.where(F.col("day").isNotNull() & F.col("searches").isNotNull()).groupBy("crawl_id", "part_id", "day")
+            .agg(F.max_by("searches", "point_pos").alias("searches"), F.min("searches").alias("lowest"), F.max("searches").alias("highest")))
+    return (days.join(newest, ["crawl_id", "part_id"]).groupBy("part_id", "day")
+            .agg(F.max_by(F.struct("searches", "crawl_id"), F.struct("newest", "crawl_id")).alias("last"), F.count("*").alias("charts"),
+                 F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+            .select("part_id", "day", "last.searches", "last.crawl_id", "charts", "lowest", "highest"))

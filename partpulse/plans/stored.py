@@ -9,6 +9,8 @@ per-document helper, while grouping and joins stay in Spark.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ DOC_KEYS = {
     "supplier": "Supplier",
 }
 PRICE_KEY = "Price"
+LARGEST_PRICE = sys.float_info.max
 
 DOC_FIELDS = StructType(
     [StructField("valid", BooleanType())]
@@ -36,24 +39,34 @@ def _reject_constant(name):
     raise ValueError(f"not standard JSON: {name}")
 
 
+def _whole_text(value):
+    """A text with U+FFFD for each half of a character that stands alone; null if ``value`` is no text."""
+    if not isinstance(value, str):
+        return None
+    return value.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def read_document(text):
-    """Typed catalog fields of one document, or ``valid`` false."""
+    """Typed catalog fields of one document, or ``valid`` false.
+
+    Documents nested too deeply to read are not valid. A price beyond the range
+    of a double is null."""
     import json
     empty = {f: None for f in DOC_FIELDS.fieldNames()}
     try:
         doc = json.loads(text, parse_constant=_reject_constant)
-    except (ValueError, TypeError):
+    except (ValueError, TypeError, RecursionError):
         return {**empty, "valid": False}
     if not isinstance(doc, dict):
         return {**empty, "valid": False}
     out = {"valid": True}
     for col, key in DOC_KEYS.items():
         v = doc.get(key)
-        out[col] = v if isinstance(v, str) else None
+        out[col] = _whole_text(v)
     price = doc.get(PRICE_KEY)
     is_number = isinstance(price, (int, float)) and not isinstance(price, bool)
-    out["price"] = float(price) if is_number else None
-    out["price_text"] = price if isinstance(price, str) else None
+    out["price"] = float(price) if is_number and abs(price) <= LARGEST_PRICE else None
+    out["price_text"] = _whole_text(price)
     return out
 
 
@@ -62,6 +75,10 @@ def _read_documents(docs: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([read_document(d) for d in docs], columns=DOC_FIELDS.fieldNames())
 
 
+# Filters on the fields must not be pushed below the parse, which would repeat it.
+_read_documents = _read_documents.asNondeterministic()
+
+
 def read_stored_catalog(stored: DataFrame) -> DataFrame:
     """One row per stored document with its typed fields and validity."""
     return (stored.select("doc_id", "exported_at", _read_documents(F.col("doc")).alias("_d"))

@@ -4,7 +4,7 @@ Every reader applies one of these, so a missing column reads as null and a
 table is never typed by inference.
 """
 
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType,
+from pyspark.sql.types import (BooleanType, DateType, DoubleType,
                                IntegerType, LongType, MapType, StringType,
                                StructField, StructType, TimestampType)
 
@@ -74,5 +74,3 @@ INVENTORY = _struct(("crawl_id", StringType()), ("part_id", StringType()),
 INVENTORY_CSV = _struct(("quantity", StringType()), ("manufacturer", StringType()),
                         ("company", StringType()), ("country", StringType()),
                         ("rating", DoubleType()), ("part_id", StringType()))
-
-STRING_ARRAY = ArrayType(StringType())

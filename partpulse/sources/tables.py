@@ -23,7 +23,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Full scan of a stored table with its fixed schema."""
+    """Full scan of a stored table with its fixed schema; a table never written is empty."""
+    if not path_exists(spark, table_path(folder, name)):
+        return spark.createDataFrame([], schemas.TABLES[name])
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name))
 
 
@@ -46,21 +48,6 @@ def read_snapshots(spark: SparkSession, folder: str, kinds=None,
     return df
 
 
-def spread_pages(pages: DataFrame) -> DataFrame:
-    """Spread pages over all cores before a per-page parse, when the scan
-    yields fewer tasks than there are cores (a few large files or row
-    groups). Large inputs already have many more scan tasks than cores and
-    are left as they are, so this never adds a shuffle at scale.
-
-    Pages are hashed on ``snap_id``: retries place rows the same way without
-    a sort, and copies of a page land together, so deduplicating extracted
-    rows by ``snap_id`` then needs no shuffle of its own."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores, "snap_id")
-    return pages
-
-
 def append_table(df: DataFrame, path: str) -> None:
     """Append rows to a Parquet table with no uniqueness check."""
     df.write.mode("append").parquet(path)
