@@ -112,7 +112,7 @@ def words_hit(passages: str = "passages"):
         F.greatest(s.end, p.word_end).alias("end")), lambda s: s.total.cast("long"))
 
 
-def is_contaminated(share: float = 0.05):
-    """Whether passages cover at least ``share`` of a text's words."""
+def is_contaminated(one_in: int = 20):
+    """Whether passages cover at least one in so many of a text's words."""
     hit = words_hit()
-    return (hit > 0) & (hit >= F.col("n_words") * share)
+    return (hit > 0) & (hit * one_in >= F.col("n_words"))

@@ -43,3 +43,11 @@ def test_equals_brute_force(spark, documents, monkeypatch, size):
 def test_empty_benchmark(spark, documents):
     found = find_passages(documents(["a b", None]), spark.createDataFrame([], ITEMS)).collect()
     assert [(r.n_words, r.passages, r["items"]) for r in sorted(found)] == [(2, [], []), (0, [], [])]
+
+
+def test_share_at_the_border(spark, documents):
+    """7 of 140 words are exactly one in 20."""
+    items = spark.createDataFrame([("a", "p q r s t u v")], ITEMS)
+    texts = [f"p q r s t u v {'x ' * n}" for n in (133, 134)]
+    found = find_passages(documents(texts), items).select("doc_id", is_contaminated().alias("c")).collect()
+    assert {r.doc_id: r.c for r in found} == {0: True, 1: False}
