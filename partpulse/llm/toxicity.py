@@ -1,7 +1,7 @@
 """Toxicity: a bidirectional gated recurrent network with attention pooling.
 
-Every word enters the network as five numbers: how much more often the word
-itself, and its first three to six bytes, stand in toxic training texts than in
+Every word enters the network as four numbers: how much more often the word
+itself, and its first four to six bytes, stand in toxic training texts than in
 others. Words therefore count by their characters too, so inflected or compound
 forms of known insults are seen. The network reads windows of ``WINDOW`` words
 that overlap by half and cover the whole text; a text shorter than a window is
@@ -23,9 +23,11 @@ WINDOW = 32
 HIDDEN = 8
 TABLE_BITS = 18
 #: Bytes of a word that enter each table of counts (0: the whole word).
-PARTS = (0, 3, 4, 5, 6)
+PARTS = (0, 4, 5, 6)
 #: Texts of both kinds that a count must outweigh.
 PRIOR = 5.0
+#: Windows in one training step.
+BATCH = 128
 _BLOCK = 2048
 
 
@@ -129,8 +131,11 @@ def _log_odds(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
     return (np.log((toxic + PRIOR * share) / (clean + PRIOR * (1 - share))) - prior).astype(np.float32)
 
 
-def fit(texts: list[bytes], labels: np.ndarray, updates: int = 500, rate: float = 0.02, seed: int = 5) -> Network:
-    """Learn from whole labelled texts; each is represented by its most suspicious window and one other."""
+def fit(texts: list[bytes], labels: np.ndarray, passes: int = 25, updates: int = 500, rate: float = 0.02, seed: int = 5) -> Network:
+    """Learn from whole labelled texts: the most suspicious window of each, and others of clean texts.
+
+    Training sees every window up to ``passes`` times and ends after ``updates``
+    steps at the latest, so few texts are not learned by heart."""
     parts = [_words(texts[a:b]) for a, b in grouped([len(t) for t in texts])]
     slots = np.concatenate([np.zeros((0, len(PARTS)), np.int32), *(p[0] for p in parts)])
     first = np.append(0, np.cumsum([n for p in parts for n in np.diff(p[1])])).astype(np.int64)
@@ -163,10 +168,10 @@ def fit(texts: list[bytes], labels: np.ndarray, updates: int = 500, rate: float
     chosen = np.concatenate([worst, random.choice(clean, min(len(clean), len(texts) // 2), replace=False)])
     weight_of = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in weights.items()}
     parts: list[np.ndarray] = []
-    for done in range(1, updates + 1):
+    for done in range(1, min(updates, passes * -(-len(chosen) // BATCH)) + 1):
         if not parts:
             random.shuffle(chosen)
-            parts = np.array_split(chosen, -(-len(chosen) // 256))
+            parts = np.array_split(chosen, -(-len(chosen) // BATCH))
         part = parts.pop()
         slope = _gradients(inputs[words[part].T], labels[of[part]], weights)
         for name, (mean, square) in weight_of.items():
