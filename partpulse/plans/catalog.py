@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from partpulse.operators import catalog as cat
 from partpulse.operators import extract as ex
 from partpulse.operators.registry import category_urls
+from partpulse.sources.tables import written
 
 ROW_COLUMNS = ["crawl_id", "seq", "row_pos", "has_next", "attrs", "product_id",
                "product_model", "product_name", "captured_at"]
@@ -31,13 +32,14 @@ def crawl_rows(snapshots: DataFrame, categories: DataFrame,
 
     The restriction to stored URLs is applied to the extracted rows, not the
     pages: the start URLs grow with the store, and if they are too many to
-    broadcast the semi-join shuffles rows instead of page bodies."""
+    broadcast the semi-join shuffles rows instead of page bodies. The rows are
+    written once, since catalogs use them several times and pages are slow to read."""
     listing = snapshots.where(F.col("kind") == "listing")
     if manufacturer is not None:
         # Few pages qualify; prune them before parsing.
         listing = listing.join(start_urls(categories, manufacturer), "subject", "left_semi")
     rows = ex.extract_listing_rows(listing)
-    return rows.join(start_urls(categories, manufacturer), "subject", "left_semi")
+    return written(rows.join(start_urls(categories, manufacturer), "subject", "left_semi"), "listing-rows")
 
 
 def build_catalog(snapshots: DataFrame, categories: DataFrame,
@@ -83,7 +85,7 @@ def category_crawl_yield(snapshots: DataFrame, categories: DataFrame) -> DataFra
     rows = crawl_rows(snapshots, categories)
     crawls = rows.groupBy("crawl_id").agg(F.max("subject").alias("url"),
                                           F.max("captured_at").alias("captured_max"))
-    built = build_catalog(snapshots, categories).groupBy("crawl_id").agg(
+    built = cat.catalog_from_rows(rows.select(*ROW_COLUMNS)).groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("products"))
     newest = (crawls.join(built, "crawl_id")
               .groupBy("url").agg(F.max_by(F.struct("crawl_id", "products"),

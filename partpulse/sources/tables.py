@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partpulse import schemas
+from partpulse.session import fresh_dir
 
 PAGE_KINDS = ("search", "listing", "stock", "chart")
 
@@ -58,6 +59,14 @@ def write_new_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once under the checkpoint folder and read back: later uses
+    neither repeat the work nor need the executors that did it."""
+    folder = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
