@@ -184,7 +184,8 @@ reserved | all rights reserved | all rights reserved
 #: Every match of any pattern lies in a text with one of these.
 GATE = ("licen", "copyright", "reserv", "public domain", "cc by", "cc0", "creative commons", "permission", "warranty",
         "copyleft", "proprietary", "redistribut", "royalty free", "apache software", "to whom the software", "vorbehalten",
-        "droits r", "open data commons", "advertising materials", "endorse or promote")
+        "droits r", "open data commons", "advertising materials", "endorse or promote",
+        "derivative works")
 
 
 def parse(table: str) -> list[tuple[str, str, str]]:
