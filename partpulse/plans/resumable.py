@@ -3,12 +3,12 @@
 A job's keys are crawls, or runs and parts. Each call takes the keys that no
 earlier call has committed, splits their rows once into chunks by a hash of the
 key, and computes and commits one chunk after the other. A commit is one row of
-the log that names a folder with the chunk's results and its keys. Readers see
+the log that names the folder with the chunk's results. Readers see
 only folders named in the log, so a stop leaves every key whole or absent.
 
 Only keys with results are committed: a crawl that is still incomplete is looked
 at again by the next call. How many chunks a call uses has no bearing on what
-was committed before, and a rerun over unchanged input writes nothing.
+was committed before, and a rerun over unchanged input adds nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -39,8 +39,8 @@ def committed(spark: SparkSession, out_dir: str) -> list[str]:
     return sorted(r.path for r in spark.read.schema(_COMMITS).parquet(log).collect())
 
 
-def _read(spark: SparkSession, out_dir: str, part: str, schema) -> DataFrame:
-    paths = [os.path.join(p, part) for p in committed(spark, out_dir)]
+def _read(spark: SparkSession, out_dir: str, schema) -> DataFrame:
+    paths = committed(spark, out_dir)
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
@@ -51,7 +51,7 @@ def run_chunks(spark: SparkSession, sources: list[DataFrame], keys: list[str], c
     The keys are those of the first source; all sources have the key columns.
     ``max_chunks`` stops early, as an interruption would."""
     key_schema = StructType([sources[0].schema[k] for k in keys])
-    done = _read(spark, out_dir, "keys", key_schema)
+    done = _read(spark, out_dir, key_schema).distinct()
     chunk = F.pmod(F.xxhash64(*keys), F.lit(chunks)).cast("int")
     split = fresh_dir(spark, "pending")
     paths = []
@@ -67,14 +67,11 @@ def run_chunks(spark: SparkSession, sources: list[DataFrame], keys: list[str], c
             continue
         parts = [spark.read.schema(StructType([*s.schema, StructField("_chunk", StringType())])).parquet(p)
                  .where(F.col("_chunk") == str(number)).drop("_chunk") for s, p in zip(sources, paths)]
-        attempt = os.path.join(split, f"result-{number}")
-        compute(*parts).write.parquet(attempt)
-        result = spark.read.parquet(attempt)
-        if result.isEmpty():
-            continue
         folder = os.path.join(out_dir, "data", uuid.uuid4().hex)
-        result.write.parquet(os.path.join(folder, "rows"))
-        result.select(keys).distinct().write.parquet(os.path.join(folder, "keys"))
+        rows = Observation()
+        compute(*parts).observe(rows, F.count("*").alias("n")).write.parquet(folder)
+        if not rows.get["n"]:
+            continue
         spark.createDataFrame([(folder,)], _COMMITS).coalesce(1).write.mode("append").parquet(os.path.join(out_dir, "_commits"))
         written += 1
     return written
@@ -84,7 +81,7 @@ def resume_catalog_build(spark: SparkSession, rows: DataFrame, out_dir: str,
                          chunks: int = DEFAULT_CHUNKS, max_chunks: int | None = None) -> DataFrame:
     """Catalog from listing rows; complete crawls are committed whole."""
     run_chunks(spark, [rows], ["crawl_id"], catalog_from_rows, out_dir, chunks, max_chunks)
-    return _read(spark, out_dir, "rows", schemas.CATALOG)
+    return _read(spark, out_dir, schemas.CATALOG)
 
 
 def resume_inventory_rating(spark: SparkSession, offers: DataFrame, demand: DataFrame, out_dir: str,
@@ -93,7 +90,7 @@ def resume_inventory_rating(spark: SparkSession, offers: DataFrame, demand: Data
 
     Offers and chart of a run and part fall in the same chunk."""
     run_chunks(spark, [offers, demand], ["crawl_id", "part_id"], rate_inventory_tables, out_dir, chunks, max_chunks)
-    return _read(spark, out_dir, "rows", schemas.INVENTORY)
+    return _read(spark, out_dir, schemas.INVENTORY)
 
 
 def resume_catalog_build_job(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
