@@ -26,15 +26,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts, the newest."""
-    decided = exact_dedup.dedupe(*exact_dedup.split_newest(docs))
-    return docs.join(decided.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of equal texts, the newest; of rows repeated with their id, one."""
+    decided = exact_dedup.dedupe(*exact_dedup.split_newest(docs)).select("doc_id", "kept", F.unhex("text_sha256").alias("digest"))
+    # An id may be missing or stand for several texts, so a row is known by its id and its text.
+    groups = written(decided.groupBy("doc_id", "digest", "kept").count().where("count > 1 or not kept"), "surplus-copies")
+    rows = docs.select("text", F.struct("*").alias("row")).withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    same = lambda found: rows.digest.eqNullSafe(found.digest) & F.col("row.doc_id").eqNullSafe(found.doc_id)
+    repeated = groups.where("kept")
+    once = rows.join(repeated, same(repeated), "left_semi").groupBy("digest").agg(F.first("row").alias("row"))
+    return rows.join(groups, same(groups), "left_anti").select("row").unionByName(once.select("row")).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the oldest."""
-    grouped = simhash.group_near_duplicates(docs, shingle=3, distance=3)
-    return docs.join(grouped.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, the oldest; one without an id only if no other is in the group."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")).alias("key")
+    grouped = simhash.group_near_duplicates(docs.select(key, "text"), "key", shingle=3, distance=3)
+    gone = grouped.where("key != component_id").select("key.doc_id", F.col("key.text").alias("text_hash")).distinct()
+    return docs.join(gone, docs.doc_id.eqNullSafe(gone.doc_id) & (F.xxhash64(docs.text) == gone.text_hash), "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
