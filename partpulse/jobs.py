@@ -9,6 +9,7 @@ wrote or computed.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +21,20 @@ from partpulse.operators import extract as ex
 from partpulse.operators import inventory as inv
 from partpulse.operators import registry as reg
 from partpulse.operators import snapshots as snap
+from partpulse.plans import captures
 from partpulse.plans import catalog as catalog_plan
 from partpulse.plans import discovery
 from partpulse.plans import inventory as inventory_plan
+from partpulse.plans import market
 from partpulse.plans import reports
 from partpulse.plans import stored
+from partpulse.plans import stores
 from partpulse.session import fresh_dir, use_table_time_zone
 from partpulse.shipping import ship_package
 from partpulse.sources import tables
 from partpulse.sources.csv_sink import append_inventory_csv as write_inventory_csv
 from partpulse.sources.csv_sink import read_inventory_csv
+from partpulse.sources.saved_pages import read_saved_pages
 
 EXAMPLE_MANUFACTURER = "Kelvara Passives"
 EXAMPLE_REMOVED = ("Kelvara Passives", "Oldcastle Micro")
@@ -196,6 +201,33 @@ def new_catalog_models(spark, folder):
     return stored.new_catalog_models(catalog_from_rows(spark, folder), docs)
 
 
+def update_catalog_store(spark, folder, store: str | None = None):
+    """Append newly completed crawls to the catalog store and show every model's newest version.
+
+    A store not written yet (a new one unless ``store`` names it) starts with the exported documents."""
+    store = store or os.path.join(fresh_dir(spark, "catalog-store"), "versions")
+    if not tables.path_exists(spark, store):
+        docs = stored.read_stored_catalog(_t(spark, folder, "stored_products"))
+        tables.write_new_table(stores.document_versions(docs), store)
+    stores.append_crawled(spark, store, _t(spark, folder, "listing_rows"))
+    return stores.newest_versions(stores.read_store(spark, store, stores.CATALOG_VERSIONS))
+
+
+def part_market_view(spark, folder):
+    """Per part its catalog price and status, its demand rating and what brokers offer."""
+    return market.part_market_view(update_catalog_store(spark, folder), inv.clean_offers(_t(spark, folder, "offers")),
+                                   _t(spark, folder, "demand"))
+
+
+def resolve_part_ids(spark, folder):
+    """Known part ids meant by watched ids written in another case or with other punctuation."""
+    pages = tables.read_snapshots(spark, folder, ["stock", "chart"], with_html=False)
+    docs = stored.read_stored_catalog(_t(spark, folder, "stored_products"))
+    return market.resolve_part_ids(_t(spark, folder, "watch_parts"), {
+        "pages": pages.select("subject"), "offers": _t(spark, folder, "offers").select("part_id"),
+        "demand": _t(spark, folder, "demand").select("part_id"), "catalog": docs.where("valid").select("product_model")})
+
+
 def normalize_offer_text(spark, folder):
     """Offer texts cleaned with the page whitespace rule."""
     return inv.normalize_offer_text(_t(spark, folder, "offers"))
@@ -286,29 +318,35 @@ def page_demand_scores(spark, folder):
 
 # ---------------------------------------------------------------- discovery
 
-def _discover(spark, folder, manufacturer=None):
-    categories = _t(spark, folder, "categories")
-    found = discovery.discover_categories(_pages(spark, folder, "search"),
-                                          _t(spark, folder, "manufacturers"), categories,
-                                          manufacturer)
-    base = fresh_dir(spark, "category-store")
-    found_path, store = os.path.join(base, "found"), os.path.join(base, "categories")
-    found.write.parquet(found_path)
-    found_back = spark.read.schema(found.schema).parquet(found_path)
-    categories.write.parquet(store)
-    tables.append_table(discovery.as_category_documents(found_back), store)
-    return found_back.drop("captured_at")
+def _discover(spark, folder, manufacturer=None, store=None):
+    store = store or os.path.join(fresh_dir(spark, "category-store"), "categories")
+    known = _t(spark, folder, "categories")
+    found = discovery.discover_categories(_pages(spark, folder, "search"), _t(spark, folder, "manufacturers"),
+                                          known.unionByName(stores.read_store(spark, store, known.schema)), manufacturer)
+    found = tables.written(found, "found-links")
+    tables.append_table(discovery.as_category_documents(found), store)
+    return found.drop("captured_at")
+
+
+def discover_categories(spark, folder, store: str | None = None):
+    """Links of registered manufacturers that neither the ``categories`` table nor the store holds.
 
+    They are appended to the store, a new one unless ``store`` names it."""
+    return _discover(spark, folder, store=store)
 
-def discover_categories(spark, folder):
-    """New category links of registered manufacturers, appended to a copy of
-    the category store."""
-    return _discover(spark, folder)
 
+def discover_manufacturer_categories(spark, folder, manufacturer: str = EXAMPLE_MANUFACTURER, store: str | None = None):
+    """New category links of one manufacturer, appended to the store."""
+    return _discover(spark, folder, manufacturer, store)
 
-def discover_manufacturer_categories(spark, folder, manufacturer: str = EXAMPLE_MANUFACTURER):
-    """New category links of one manufacturer, appended to a store copy."""
-    return _discover(spark, folder, manufacturer)
+
+def build_category_store(spark, folder, store: str | None = None):
+    """Category links of all captured discovery runs, each stored by the first run that shows it.
+
+    ``store`` continues an existing store."""
+    store = store or os.path.join(fresh_dir(spark, "category-store"), "links")
+    stores.append_links(spark, store, _pages(spark, folder, "search"), _t(spark, folder, "manufacturers"))
+    return stores.read_store(spark, store, stores.CATEGORY_LINKS)
 
 
 def extract_categories(spark, folder):
@@ -387,6 +425,31 @@ def ingest_snapshots(spark, folder):
     return spark.read.parquet(out).select(*cols)
 
 
+def load_saved_pages(spark, pages_folder):
+    """Load a folder of saved pages with its manifest into a new ``snapshots`` table.
+
+    Files that the manifest does not list are written beside it as ``unlisted_files``."""
+    use_table_time_zone(spark)
+    pages, unlisted = read_saved_pages(spark, pages_folder)
+    out = fresh_dir(spark, "saved-pages")
+    tables.write_new_table(pages, tables.table_path(out, "snapshots"))
+    tables.write_new_table(unlisted, tables.table_path(out, "unlisted_files"))
+    loaded = spark.read.schema(pages.schema).parquet(tables.table_path(out, "snapshots"))
+    return loaded.select("snap_id", "crawl_id", "kind", "subject", "seq", "url", "captured_at",
+                         F.char_length("html").cast("bigint").alias("html_chars"), F.sha2("html", 256).alias("html_sha256"), "error")
+
+
+def capture_work_list(spark, folder, as_of: dt.date = dt.date(2024, 12, 31), max_age: int = 30):
+    """Searches, listings and watched parts due for capture, with the reason."""
+    return captures.capture_work_list(_t(spark, folder, "manufacturers"), _t(spark, folder, "categories"),
+                                      _t(spark, folder, "watch_parts"), _t(spark, folder, "snapshots"), as_of, max_age)
+
+
+def extraction_health(spark, folder):
+    """Per page kind and capture day, pages that yield nothing and faulty rows."""
+    return captures.extraction_health(_t(spark, folder, "snapshots"))
+
+
 def dedupe_snapshots(spark, folder):
     """One row per captured page with its copy count and html length."""
     return snap.dedupe_snapshots(_t(spark, folder, "snapshots"))

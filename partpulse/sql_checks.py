@@ -17,7 +17,7 @@ _FOLDERS = [os.path.join(_HERE, "operators"), os.path.join(_HERE, "plans"),
             os.path.join(_HERE, "streaming")]
 # Shared pieces that only serve as includes.
 PIECES = frozenset({"chart_scores", "accepted_pages", "kept_rows", "valid_documents",
-                    "chart_points", "listing_page_rows"})
+                    "chart_points", "listing_page_rows", "catalog_versions"})
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
