@@ -13,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType,
+from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType)
 
 from partpulse import schemas
@@ -124,23 +124,38 @@ def stream_demand_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 OFFER_COLUMNS = ["snap_id", "crawl_id", "part_id", "row_pos", "quantity", "manufacturer",
                  "company", "country"]
+_STORED_OFFERS = StructType([
+    StructField("snap_id", LongType()), StructField("crawl_id", StringType()), StructField("part_id", StringType()),
+    StructField("row_pos", IntegerType()), *[StructField(c, StringType()) for c in OFFER_COLUMNS[4:]],
+    StructField("batch_id", LongType())])
+
+
+class _OfferBatch:
+    """Per batch: the offers of pages that no earlier batch has stored, in a folder of their own.
+
+    Seen pages are known by the ``snap_id`` of the stored offers, so the stream
+    keeps no state; a replayed batch writes the same folder again."""
+
+    def __init__(self, table: str):
+        self.table = table
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        offers = ex.extract_stock_offers(batch).select(*OFFER_COLUMNS)
+        if path_exists(batch.sparkSession, self.table):
+            seen = batch.sparkSession.read.schema(_STORED_OFFERS).parquet(self.table).where(F.col("batch_id") < batch_id)
+            offers = offers.join(seen.select("snap_id"), "snap_id", "left_anti").select(*OFFER_COLUMNS)
+        offers.write.mode("overwrite").parquet(os.path.join(self.table, f"batch_id={batch_id}"))
 
 
 def run_offer_stream(spark: SparkSession, folder: str, out_dir: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Offers of stock pages appended to a table as pages arrive.
-
-    The file sink commits each micro-batch exactly once; the streaming
-    deduplication on ``(snap_id, row_pos)`` keeps only small keys in state
-    and drops pages seen in earlier batches."""
+    """Offers of stock pages stored as pages arrive; a page seen in an earlier batch is dropped."""
     pages = stream_table(spark, folder, "snapshots", max_files_per_trigger)
-    offers = ex.extract_stock_offers(pages.where(F.col("kind") == "stock")).select(*OFFER_COLUMNS)
     table = os.path.join(out_dir, "offers")
-    _run(offers.writeStream.format("parquet").option("path", table).outputMode("append"),
-         os.path.join(out_dir, "_checkpoint"))
+    _run(pages.where(F.col("kind") == "stock").writeStream.foreachBatch(_OfferBatch(table)), os.path.join(out_dir, "_checkpoint"))
     if not path_exists(spark, table):
-        return spark.createDataFrame([], offers.schema)
-    return spark.read.schema(offers.schema).parquet(table)
+        return spark.createDataFrame([], _STORED_OFFERS).drop("batch_id")
+    return spark.read.schema(_STORED_OFFERS).parquet(table).drop("batch_id")
 
 
 def stream_extract_offers(spark: SparkSession, folder: str) -> DataFrame:
