@@ -1,6 +1,9 @@
 import hashlib
 import random
 
+import pytest
+
+from partpulse.llm import repeated_text
 from partpulse.llm.repeated_text import remove_repeats
 
 
@@ -53,3 +56,42 @@ def test_kept_text(documents):
     text = "".join(random.Random(2).choices("abcdefgh ", k=150))
     found = {r.doc_id: r.kept_text for r in remove_repeats(documents(["one" + text, text + "two"]), with_text=True).collect()}
     assert found == {0: None, 1: "two"} or found[1] == "two"
+
+
+@pytest.mark.parametrize("held", [1 << 20, 500])
+def test_crowded_anchors_equal_brute_force(documents, monkeypatch, held):
+    monkeypatch.setattr(repeated_text, "CROWDED", 3)
+    monkeypatch.setattr(repeated_text, "HELD_STRINGS", held)
+    rows = random_texts(7)
+    assert result(remove_repeats(documents(rows).repartition(4))) == brute_force(rows, 100)
+
+
+def test_a_passage_shared_by_many_texts_spreads_over_the_buckets(documents, monkeypatch):
+    """Texts that differ around one passage: no group may receive most of what is compared."""
+    monkeypatch.setattr(repeated_text, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(repeated_text, "CROWDED", 100, raising=False)
+    received = []
+    repeated_strings = repeated_text.repeated_strings
+
+    def watched(*args):
+        group = type(args[0]).groupBy
+
+        def measured(table, *columns):
+            if columns == ("bucket",):
+                received.extend(table.selectExpr("bucket", "octet_length(body) size").where("bucket >= 0").collect())
+            return group(table, *columns)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(type(args[0]), "groupBy", measured)
+            return repeated_strings(*args)
+
+    monkeypatch.setattr(repeated_text, "repeated_strings", watched)
+    r = random.Random(3)
+    letters = lambda k: "".join(r.choices("abcdefgh ", k=k))
+    passage = letters(300)
+    rows = [(i, letters(150) + passage + letters(150)) for i in range(600)]
+    assert result(remove_repeats(documents(rows).repartition(2))) == brute_force(rows, 100)
+    sizes = {}
+    for row in received:
+        sizes[row.bucket] = sizes.get(row.bucket, 0) + row.size
+    assert max(sizes.values()) < sum(sizes.values()) / 4
