@@ -37,3 +37,22 @@ def test_equals_brute_force(documents, monkeypatch, frequent, size):
 
 def test_empty_table(documents):
     assert score_documents(documents([])).count() == 0
+
+
+def test_a_pair_repeated_all_over_does_not_travel(spark, documents, monkeypatch):
+    """Most words are one pair: what is grouped stays far below its 8 bytes for each occurrence."""
+    sizes = []
+    kind = type(spark.range(0))
+    group = kind.groupBy
+
+    def measured(table, *columns):
+        if columns == ("part",):
+            sizes.append(table.selectExpr("sum(octet_length(pairs))").first()[0])
+        return group(table, *columns)
+
+    monkeypatch.setattr(kind, "groupBy", measured)
+    texts = [f"own{i} " + "so on " * 500 for i in range(40)] + ["so on " * 20_000]
+    found = {x.doc_id: x.log_score for x in score_documents(documents(texts)).collect()}
+    for i, expected in enumerate(brute_force(texts)):
+        assert found[i] == pytest.approx(expected)
+    assert len(sizes) == 1 and sizes[0] < 10_000
