@@ -2,7 +2,7 @@
 
 Texts are compared as lower-case words. Every run of ``window`` consecutive
 words of a benchmark item is a pattern (an item of fewer words is one pattern),
-and an Aho-Corasick automaton finds all patterns in one pass over a text. Found
+and an Aho-Corasick automaton over the words' numbers finds all patterns in one pass over a text. Found
 places are mapped back to characters of the original text.
 
 A benchmark of up to ``PATTERN_BYTES`` of text is one automaton, sent to every
@@ -12,8 +12,9 @@ texts, and what they find is brought together by the texts' digests.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
+from itertools import repeat
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -23,44 +24,55 @@ from pyspark.sql import types as T
 
 from partpulse.llm.texts import LOWER_WORDS, add_columns
 
-PATTERN_BYTES = 16 << 20
+#: A full automaton of 13-word patterns takes about 140 MB in each worker, and 290 MB if the words have two letters.
+PATTERN_BYTES = 2 << 20
 #: A passage of the text that occurs in benchmark items: first word and end in words, and in characters.
 SPANS = T.ArrayType(T.StructType([T.StructField(n, T.IntegerType()) for n in ("word", "word_end", "start", "end")]))
 FIELDS = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("passages", SPANS),
                        T.StructField("items", T.ArrayType(T.StringType()))])
 
 
-def automaton(items: list[tuple[str | None, str | None]], window: int) -> ahocorasick.Automaton | None:
-    """Patterns of all items, each with the ids of the items it stands in."""
-    patterns: dict[str, set] = defaultdict(set)
+class Patterns(NamedTuple):
+    """The numbers of the benchmark's words, and the automaton over these numbers."""
+    numbers: dict[bytes, int]
+    found: ahocorasick.Automaton
+
+
+def automaton(items: list[tuple[str | None, str | None]], window: int) -> Patterns | None:
+    """Patterns of all items, each with its number of words and the ids of the items it stands in."""
+    numbers: dict[bytes, int] = {}
+    found = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
     for item, text in items:
-        words = (text or "").encode().translate(LOWER_WORDS).decode("latin-1").split(" ")
-        words = [w for w in words if w]
+        words = tuple(numbers.setdefault(w, len(numbers) + 1) for w in (text or "").encode().translate(LOWER_WORDS).split())
+        own = (min(len(words), window), {item})  # one object for all patterns that only this item has
         for start in range(max(len(words) - window, 0) + 1 if words else 0):
-            patterns[f" {' '.join(words[start:start + window])} "].add(item)
-    if not patterns:
+            pattern = words[start:start + window]
+            known = found.get(pattern, None)
+            if known is None:
+                found.add_word(pattern, own)
+            elif item not in known[1]:
+                if len(known[1]) == 1:
+                    found.add_word(pattern, (known[0], known[1] | {item}))
+                else:
+                    known[1].add(item)
+    if not numbers:
         return None
-    found = ahocorasick.Automaton()
-    for pattern, ids in patterns.items():
-        found.add_word(pattern, (len(pattern), frozenset(ids)))
     found.make_automaton()
-    return found
+    return Patterns(numbers, found)
 
 
-def find(text: bytes, patterns: ahocorasick.Automaton | None) -> tuple[int, list[tuple], list[str]]:
+def find(text: bytes, patterns: Patterns | None) -> tuple[int, list[tuple], list[str]]:
     """Number of words, maximal passages covered by patterns, and the items they come from."""
     words = text.translate(LOWER_WORDS).split()
     if patterns is None or not words:
         return len(words), [], []
-    plain = f" {b' '.join(words).decode('latin-1')} "
     places, items = [], set()
-    for last, (size, ids) in patterns.iter(plain):
-        places.append((last - size + 1, last))
+    for last, (size, ids) in patterns.found.iter(tuple(map(patterns.numbers.get, words, repeat(0)))):
+        places.append((last - size + 1, last + 1))
         items |= ids
     if not places:
         return len(words), [], []
-    gaps = np.flatnonzero(np.frombuffer(plain.encode("latin-1"), np.uint8) == 0x20)
-    first, last = np.searchsorted(gaps, np.unique(np.array(places), axis=0).T)
+    first, last = np.unique(np.array(places), axis=0).T
     ends = np.maximum.accumulate(last)
     new = np.flatnonzero(np.append(True, first[1:] >= ends[:-1]))
     first, ends = first[new], ends[np.append(new[1:] - 1, len(ends) - 1)]

@@ -40,6 +40,15 @@ def test_equals_brute_force(spark, documents, monkeypatch, size):
             assert words(texts[row.doc_id][p.start:p.end]) == words(texts[row.doc_id])[p.word:p.word_end]
 
 
+def test_a_full_automaton_fits_a_worker():
+    r = random.Random(8)
+    vocabulary = ["".join(r.choices("abcdefgh", k=r.randint(1, 11))) for _ in range(5_000)]
+    items = [(str(i), " ".join(r.choices(vocabulary, k=40))) for i in range(400)]
+    patterns = decontamination.automaton(items, 13)
+    size = getattr(patterns, "found", patterns).get_stats()["total_size"]
+    assert size * decontamination.PATTERN_BYTES / sum(len(text) for _, text in items) < 300e6
+
+
 def test_empty_benchmark(spark, documents):
     found = find_passages(documents(["a b", None]), spark.createDataFrame([], ITEMS)).collect()
     assert [(r.n_words, r.passages, r["items"]) for r in sorted(found)] == [(2, [], []), (0, [], [])]
