@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from partpulse.llm import (decontamination, exact_dedup, language_model, licenses, pieces, quality, repeated_text, sharding, simhash, toxicity)
+from partpulse.llm import (decontamination, exact_dedup, language_model, licenses, pieces, quality, quality_rules, repeated_text, sharding, simhash,
+                           toxicity)
 from partpulse.llm.texts import add_columns
 
 #: Labelled texts of each class that a classifier is fitted on, at most.
@@ -123,3 +124,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in at most three bits."""
     found = simhash.group_near_duplicates(_table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the quality rules keep, with cutoffs from the texts of their language and source."""
+    return quality_rules.apply_rules(_table(spark, folder, "documents"))

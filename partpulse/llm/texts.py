@@ -55,6 +55,27 @@ class SpanHasher:
         return mix((self._sums[ends] - self._sums[starts]) * _powers[1][starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """What SpanHasher gives for ascending spans that do not overlap, in memory for CHUNK_BYTES at a time."""
+    if len(data) <= CHUNK_BYTES:
+        return SpanHasher(data)(starts, ends)
+    found = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        first = int(starts[at])
+        stop = int(np.searchsorted(ends, first + CHUNK_BYTES, "right"))
+        if stop > at:
+            found[at:stop] = SpanHasher(data[first:first + CHUNK_BYTES])(starts[at:stop] - first, ends[at:stop] - first)
+        else:
+            stop, total = at + 1, 0
+            for start in range(first, int(ends[at]), CHUNK_BYTES):
+                part = SpanHasher(data[start:min(start + CHUNK_BYTES, int(ends[at]))])
+                total += int(part._sums[-1]) * pow(_BASE, start - first, 1 << 64)
+            found[at] = mix(np.array([total & _MASK], np.uint64))[0]
+        at = stop
+    return found
+
+
 def joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All texts in one array, a line feed after each, and where each starts (with the end of all)."""
     starts = np.zeros(len(texts) + 1, np.int64)
