@@ -5,6 +5,7 @@ Each function takes a session and the folder of tables and reads whole tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -12,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from partpulse.llm import (decontamination, exact_dedup, language_model, licenses, pieces, quality, quality_rules, repeated_text, sharding, simhash,
-                           toxicity)
+from partpulse.llm import (alignment, decontamination, exact_dedup, language_model, licenses, phrases, pieces, quality, quality_rules, repeated_text,
+                           sharding, simhash, toxicity)
 from partpulse.llm.texts import add_columns
 
 #: Labelled texts of each class that a classifier is fitted on, at most.
@@ -129,3 +130,34 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the quality rules keep, with cutoffs from the texts of their language and source."""
     return quality_rules.apply_rules(_table(spark, folder, "documents"))
+
+
+def groups_digest(aligned: alignment.Alignment) -> list[str]:
+    """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3`` with token ids; empty without tokens."""
+    digits = np.array([f"{i}," for i in range(1 << 16)], "S6").view(np.uint8).reshape(-1, 6)
+    before = lambda cuts: np.concatenate([[0], cuts]).astype(np.int64)
+    a_cuts, b_cuts = before(aligned.a_cuts), before(aligned.b_cuts)
+    ids = np.empty(len(aligned.a) + len(aligned.b), np.int64)
+    ids[np.arange(len(aligned.a)) + np.repeat(b_cuts[:-1], np.diff(a_cuts))] = aligned.a
+    ids[np.arange(len(aligned.b)) + np.repeat(a_cuts[1:], np.diff(b_cuts))] = aligned.b
+    spelled = digits[ids]
+    used = spelled != 0
+    ends = np.cumsum(used.sum(1))
+    packed = spelled[used]
+    packed[ends[a_cuts[1:] + b_cuts[:-1] - 1] - 1] = ord("|")
+    packed[ends[a_cuts[1:] + b_cuts[1:] - 1] - 1] = ord(";")
+    edges = np.append(0, ends)[aligned.a_texts + aligned.b_texts].tolist()
+    packed = packed.tobytes()
+    return [hashlib.sha256(packed[start:end - 1]).hexdigest() if end > start else "" for start, end in zip(edges, edges[1:])]
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How two public tokenizers cut every document, and how usual its links are. Their files lie in the folder TOKENIZER_DIR names."""
+    found = alignment.link_documents(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), default_model(),
+                                     describe=(T.StructField("groups_sha256", T.StringType()), groups_digest))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words stand together far more often than chance would have it."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))
