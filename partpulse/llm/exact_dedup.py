@@ -5,7 +5,7 @@ once, in shards. Digests of the new batch are grouped first (copies within the
 batch never reach the filter twice) and screened by it. Only those that pass are
 joined to the snapshot's exact buckets. Texts in a bucket of several documents
 are then compared byte by byte: they are grouped by the text itself, so copies
-collapse before anything moves.
+collapse before anything moves. Texts that are alone in their bucket stay where they are.
 """
 
 from __future__ import annotations
@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partpulse.llm import fuse_filter
+from partpulse.operators.suspects import mark_suspects
 from partpulse.shipping import ship_package
 from partpulse.sources.tables import written
 
 #: Digests in one shard of a filter.
 SHARD_KEYS = 1_000_000
-#: Up to so many digests are sent to every executor to select the texts to compare; beyond, all texts are grouped.
-SENT_DIGESTS = 200_000
 
 
 def snapshot_filters(digests: DataFrame, shards: int) -> DataFrame:
@@ -68,9 +67,7 @@ def dedupe(snapshot: DataFrame, batch: DataFrame, id_column: str = "doc_id", tex
         shared.select("digest", F.greatest("newest", "known_newest").alias("keep_id"), (F.col("size") + F.col("known_size")).alias("group_size"))
         .unionByName(groups.where("size > 1").join(shared.select("digest"), "digest", "left_anti")
                      .select("digest", F.col("newest").alias("keep_id"), F.col("size").alias("group_size"))), "copies")
-    texts = both.select("id", "body", digest)
-    if merged.count() <= SENT_DIGESTS:
-        texts = texts.join(F.broadcast(merged.select("digest")), "digest", "left_semi")
+    texts = mark_suspects(both.select("body", digest), key, merged.select(key.alias("key"))).where("suspect")
     different = texts.groupBy("digest", "body").agg(F.lit(1).alias("one")).groupBy("digest").count().where("count > 1")
     equal = merged.join(different, "digest", "left_anti")
     return (rows.join(equal, "digest", "left")

@@ -206,7 +206,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     """
     ship_package(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
-    texts = docs.select(F.xxhash64(body).alias("key"), body.alias("body"), F.octet_length(body).alias("size"))
+    texts = docs.select(F.xxhash64(body).alias("key"), body.alias("body"), F.octet_length(body).cast("long").alias("size"))
     total = texts.agg(F.sum("size")).first()[0] or 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +214,7 @@ def score_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
             sizes = [len(x.translate(LOWER_WORDS).split()) for _, _, group in _bodies(batch) for x in group]
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), pa.array(sizes, pa.int64())], names=["id", "key", "n_words"])
 
-    numbered = docs.select(F.col(id_column).alias("id"), F.xxhash64(body).alias("key"), body.alias("body"), F.octet_length(body).alias("size"))
+    numbered = docs.select(F.col(id_column).alias("id"), F.xxhash64(body).alias("key"), body.alias("body"), F.octet_length(body).cast("long").alias("size"))
     kind = numbered.schema["id"].dataType.simpleString()
     rows = written(numbered.mapInArrow(count, f"id {kind}, key long, n_words long"), "word-counts")
     sums = score_pairs(texts, total, max(LEAST_PARTITIONS, -(-total // PARTITION_BYTES)), min_count).groupBy("key").agg(F.sum("score").alias("score"))

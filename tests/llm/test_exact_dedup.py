@@ -7,11 +7,12 @@ import pytest
 
 from partpulse.llm import exact_dedup, fuse_filter
 from partpulse.llm.exact_dedup import dedupe, split_newest
+from partpulse.operators import suspects
 
 
-@pytest.mark.parametrize("sent, shard", [(200_000, 1_000_000), (0, 20)])
-def test_equals_grouping_by_text(documents, monkeypatch, sent, shard):
-    monkeypatch.setattr(exact_dedup, "SENT_DIGESTS", sent)
+@pytest.mark.parametrize("bits, shard", [(25, 1_000_000), (7, 20)])
+def test_equals_grouping_by_text(documents, monkeypatch, bits, shard):
+    monkeypatch.setattr(suspects, "TABLE_BITS", bits)
     monkeypatch.setattr(exact_dedup, "SHARD_KEYS", shard)
     r = random.Random(8)
     texts = [r.choice(["", None, "a", "a ", "A", f"t{r.randint(0, 60)}", "hot"]) for _ in range(300)]

@@ -35,6 +35,12 @@ def test_equals_brute_force(documents, monkeypatch, frequent, size):
     assert found[82].n_words == 0 and found[82].perplexity is None and found[84].n_words == 2
 
 
+def test_a_text_of_two_megabytes(documents):
+    texts = ["so on and " * 220_000, "and so on"]
+    found = {x.doc_id: x.log_score for x in score_documents(documents(texts)).collect()}
+    assert [found[0], found[1]] == pytest.approx(brute_force(texts))
+
+
 def test_empty_table(documents):
     assert score_documents(documents([])).count() == 0
 
