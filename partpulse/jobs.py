@@ -63,14 +63,27 @@ def build_catalog(spark: SparkSession, folder: str, store: str | None = None) ->
     return spark.read.parquet(store)
 
 
+def _manufacturer_catalogs(spark, folder, manufacturer, store):
+    store = store or os.path.join(fresh_dir(spark, "catalog-store"), "catalog")
+    rows = stores.manufacturer_rows(_pages(spark, folder, "listing"), _t(spark, folder, "categories"), manufacturer)
+    stores.append_manufacturer_catalogs(spark, store, rows)
+    return stores.read_store(spark, store, stores.MANUFACTURER_CATALOG)
+
+
 def build_manufacturer_catalog(spark: SparkSession, folder: str,
-                               manufacturer: str = EXAMPLE_MANUFACTURER) -> DataFrame:
-    """Catalog build limited to one manufacturer's stored links."""
-    built = catalog_plan.build_catalog(_pages(spark, folder, "listing"),
-                                       _t(spark, folder, "categories"), manufacturer)
-    store = os.path.join(fresh_dir(spark, "catalog-store"), "catalog")
-    catalog_plan.store_catalog(built, store)
-    return spark.read.schema(built.schema).parquet(store)
+                               manufacturer: str = EXAMPLE_MANUFACTURER, store: str | None = None) -> DataFrame:
+    """Catalog build limited to one manufacturer's stored links.
+
+    ``store`` names a store of ``update_manufacturer_catalogs`` to continue; crawls that it holds are left out."""
+    found = _manufacturer_catalogs(spark, folder, manufacturer, store)
+    return found.where(F.col("manufacturer") == manufacturer).drop("manufacturer")
+
+
+def update_manufacturer_catalogs(spark, folder, store: str | None = None):
+    """Catalogs of all manufacturers in one store, each crawl under the first manufacturer whose links led to it.
+
+    ``store`` continues an existing store: crawls that it holds are left as they are."""
+    return _manufacturer_catalogs(spark, folder, None, store)
 
 
 def catalog_from_rows(spark, folder):
@@ -368,22 +381,38 @@ def category_count_changes(spark, folder):
                                             _t(spark, folder, "categories"))
 
 
-def register_manufacturers(spark, folder):
-    """Registry plus the manufacturers named by stored categories, written as
-    a new registry version."""
-    registry = reg.add_manufacturers(_t(spark, folder, "manufacturers"),
-                                     _t(spark, folder, "categories"))
-    out = os.path.join(fresh_dir(spark, "registry"), "manufacturers")
-    tables.write_new_table(registry, out)
-    return spark.read.schema(registry.schema).parquet(out)
+def _registry(spark, folder, store):
+    store = store or fresh_dir(spark, "registry")
+    stores.start_registry(spark, store, _t(spark, folder, "manufacturers"))
+    return store
+
 
+def register_manufacturers(spark, folder, store: str | None = None):
+    """Registry plus the manufacturers named by stored categories, stored as a new version.
 
-def unregister_manufacturers(spark, folder, names=EXAMPLE_REMOVED):
-    """The registry without the given names, written as a new version."""
-    registry = reg.remove_manufacturers(_t(spark, folder, "manufacturers"), names)
-    out = os.path.join(fresh_dir(spark, "registry"), "manufacturers")
-    tables.write_new_table(registry, out)
-    return spark.read.schema(registry.schema).parquet(out)
+    ``store`` continues an existing registry; a new one starts with the ``manufacturers`` table."""
+    store = _registry(spark, folder, store)
+    stores.register_names(spark, store, _t(spark, folder, "categories"))
+    return stores.read_version(spark, store, stores.REGISTRY).select("doc_id", "manufacturer")
+
+
+def unregister_manufacturers(spark, folder, names=EXAMPLE_REMOVED, store: str | None = None):
+    """The registry without the given names, stored as a new version; ``store`` as in ``register_manufacturers``."""
+    store = _registry(spark, folder, store)
+    stores.unregister_names(spark, store, spark.createDataFrame([(n,) for n in names], "manufacturer string"))
+    return stores.read_version(spark, store, stores.REGISTRY).select("doc_id", "manufacturer")
+
+
+def update_registry(spark, folder, names=EXAMPLE_REMOVED, store: str | None = None):
+    """Three runs over one registry: add the manufacturers of stored categories, remove ``names``, add those that listings show.
+
+    Every run continues the version that the run before stored."""
+    store = _registry(spark, folder, store)
+    register_manufacturers(spark, folder, store)
+    unregister_manufacturers(spark, folder, names, store)
+    shown = _t(spark, folder, "listing_rows").select(cat.attr(cat.MANUFACTURER_HEADER).alias("manufacturer")).where("manufacturer != ''")
+    stores.register_names(spark, store, shown)
+    return stores.read_version(spark, store, stores.REGISTRY)
 
 
 def category_urls(spark, folder, manufacturer=None):
@@ -502,11 +531,24 @@ def clean_offers(spark, folder):
     return inv.clean_offers(_t(spark, folder, "offers"))
 
 
-def append_inventory_csv(spark, folder):
-    """Rated offers appended to a CSV folder and read back with the dialect."""
+def update_inventory_store(spark, folder, store: str | None = None):
+    """Append newly rated pages to the inventory store and its CSV, and show the newest offers of every part.
+
+    A store not written yet (a new one unless ``store`` names it) starts with the offers rated from tables."""
+    store = store or fresh_dir(spark, "inventory-store")
+    if not tables.path_exists(spark, os.path.join(store, "offers")):
+        stores.append_inventory(spark, store, rate_inventory_tables(spark, folder), _t(spark, folder, "demand"))
+    pages = _pages(spark, folder, ["stock", "chart"])
+    rated = tables.written(inventory_plan.rate_inventory(pages, _t(spark, folder, "watch_parts")), "rated-pages")
+    stores.append_inventory(spark, store, rated, _t(spark, folder, "snapshots"))
+    return stores.newest_inventory(stores.read_inventory(spark, store))
+
+
+def append_inventory_csv(spark, folder, store: str | None = None):
+    """Rated offers appended to a CSV folder (a new one unless ``store`` names it) and read back with the dialect."""
     rated = inventory_plan.rate_inventory_tables(_t(spark, folder, "offers"),
                                                  _t(spark, folder, "demand"))
-    path = os.path.join(fresh_dir(spark, "inventory-csv"), "inventory_csv")
+    path = store or os.path.join(fresh_dir(spark, "inventory-csv"), "inventory_csv")
     write_inventory_csv(rated, path)
     return read_inventory_csv(spark, path)
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from partpulse.functions import chart as chart_fn
 from partpulse.functions import json as json_fn
 from partpulse.functions import text as text_fn
-from partpulse.functions import urls as url_fn
 from partpulse.functions.dates import chart_day
 
 
@@ -35,12 +34,6 @@ def coerce_prices(df: DataFrame, col: str, out: str = "price") -> DataFrame:
     return df.withColumn(out, text_fn.coerce_price(col))
 
 
-def resolve_urls(df: DataFrame, col: str, base, out: str | None = None) -> DataFrame:
-    """Links made absolute against ``base`` (a URL or a column of page URLs)."""
-    base_col = F.col(base) if isinstance(base, str) and base in df.columns else base
-    return df.withColumn(out or col, url_fn.resolve_url(col, base_col))
-
-
 def parse_chart_fields(df: DataFrame, col: str) -> DataFrame:
     """A chart record column split into ``chart_part``, ``day`` and ``searches``."""
     return (df.withColumn("_fields", chart_fn.chart_record_fields(col))

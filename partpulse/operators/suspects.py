@@ -27,3 +27,13 @@ def mark_suspects(rows: DataFrame, key: F.Column, listed: DataFrame) -> DataFram
     suspect = F.coalesce(F.getbit("_bits", number.bitwiseAND(F.lit(63)).cast("int")) == 1, F.lit(False))
     return (keyed.join(F.broadcast(table), F.shiftrightunsigned("_key", 64 - TABLE_BITS + 6) == F.col("_word"), "left")
             .withColumn("suspect", suspect).drop("_key", "_word", "_bits"))
+
+
+def keep_listed(rows: DataFrame, column: str, listed: DataFrame) -> DataFrame:
+    """``rows`` whose ``column`` is among that of ``listed``; a null is in no list.
+
+    Only suspects are joined, so wide rows that are not listed don't move, however long the list is.
+    ``listed`` is read twice: write it first if it takes long to compute."""
+    key = F.xxhash64(column)
+    suspects = mark_suspects(rows, key, listed.select(key.alias("key"))).where("suspect").drop("suspect")
+    return suspects.join(listed.select(column), column, "left_semi")

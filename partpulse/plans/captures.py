@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from partpulse.operators import catalog as cat
 from partpulse.operators import extract as ex
+from partpulse.operators.suspects import keep_listed
 from partpulse.sources.tables import PAGE_KINDS
 
 
@@ -21,7 +22,7 @@ def capture_work_list(manufacturers: DataFrame, categories: DataFrame, watch_par
     sources = {"search": manufacturers.select("manufacturer"), "listing": categories.select("url"), "stock": watch_parts.select("part_id")}
     wanted = reduce(DataFrame.unionByName, (table.toDF("subject").where("subject is not null").distinct().select(F.lit(kind).alias("kind"), "subject")
                                             for kind, table in sources.items()))
-    listed = snapshots.where("kind = 'listing'").join(categories.select(F.col("url").alias("subject")), "subject", "left_semi")
+    listed = keep_listed(snapshots.where("kind = 'listing'"), "subject", categories.select(F.col("url").alias("subject")))
     rows = ex.extract_listing_rows(listed).select("crawl_id", "seq", "row_pos", "product_id", "has_next")
     complete = (cat.classify_pages(cat.summarize_pages(cat.dedupe_rows(rows))).where("end_seq is not null")
                 .select("crawl_id").distinct().withColumn("complete", F.lit(True)))

@@ -9,6 +9,8 @@ from partpulse.operators import demand as dm
 from partpulse.operators import extract as ex
 from partpulse.operators import inventory as inv
 from partpulse.operators.snapshots import select_snapshots
+from partpulse.operators.suspects import keep_listed
+from partpulse.sources.tables import written
 
 DEFAULT_K = 10
 DEFAULT_THRESHOLD = 1.0
@@ -81,10 +83,11 @@ def rate_inventory(snapshots: DataFrame, watch_parts: DataFrame) -> DataFrame:
     """Offers of watched parts from stock pages, rated from the same run's chart.
 
     The work list is a set matched exactly to page subjects; the newest page
-    per run and part is read. Parts with no usable offer are omitted."""
+    per run and part is read. Bodies of all other pages stay where they are stored.
+    Parts with no usable offer are omitted."""
     work = watch_parts.select("part_id").where(F.col("part_id").isNotNull()).distinct()
     keys = snapshots.where(F.col("kind").isin("stock", "chart")).select("kind", "crawl_id", "subject", "seq", "snap_id")
-    pages = snapshots.join(newest_pages(select_snapshots(keys, work)), "snap_id", "left_semi")
+    pages = keep_listed(snapshots, "snap_id", written(newest_pages(select_snapshots(keys, work)), "newest-pages"))
     offers = inv.clean_offers(ex.extract_stock_offers(pages.where(F.col("kind") == "stock")).select(*inv.OFFER_COLUMNS))
     # Charts of the work list are scored without first filtering them to runs
     # with offers: that filter would parse the stock pages a second time, while

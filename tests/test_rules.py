@@ -188,17 +188,6 @@ def test_clean_offers_keeps_rows_whole(spark):
     assert got[7]["quantity"] == " 9 " and got[7]["company"] is None and got[7]["manufacturer"] == "N/A"
 
 
-def test_resolve_url(spark):
-    from partpulse.functions import resolve_url
-    from partpulse.shipping import ship_package
-    ship_package(spark)
-    df = spark.createDataFrame([("//cdn.example/a.pdf",), ("/a.pdf",), (None,)], "h string")
-    got = [r[0] for r in df.select(resolve_url("h", "https://")).collect()]
-    assert got == ["https://cdn.example/a.pdf", "https:///a.pdf", None]
-    page = spark.createDataFrame([("c/rel", "https://shop.example/s/x?q=1")], "h string, b string")
-    assert page.select(resolve_url("h", F.col("b"))).first()[0] == "https://shop.example/s/c/rel"
-
-
 def test_parse_json_uses_spark_grammar(spark):
     from partpulse.functions import json_string, parse_json
     # Made-up documents: valid, malformed, NaN, repeated key.

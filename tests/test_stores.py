@@ -3,9 +3,13 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from partpulse import jobs, schemas
 from partpulse.operators.snapshots import page_checks
 from partpulse.plans import market, stores
+from partpulse.sources import tables, versions
+from partpulse.sources.csv_sink import read_inventory_csv
 from partpulse.sources.tables import table_path
 from tests.conftest import data_dir
 
@@ -75,3 +79,47 @@ def test_clashing_pages_and_copies(spark):
     pages = spark.createDataFrame([(*r, "u", "<p>", at(1)) for r in rows], schemas.SNAPSHOTS)
     found = {r.snap_id: r.reason for r in page_checks(pages).collect()}
     assert found == {1: None, 2: "position", 3: "position", 4: "kind", 5: "seq"}
+
+
+def test_versions_follow_one_another(spark, tmp_path):
+    store, names = str(tmp_path / "registry"), lambda *x: spark.createDataFrame([(n,) for n in x], "manufacturer string")
+    held = lambda: sorted((r.manufacturer, r.doc_id, r.added_in) for r in versions.read_version(spark, store, stores.REGISTRY).collect())
+    assert held() == []
+    stores.start_registry(spark, store, spark.createDataFrame([("A", "1"), ("a ", "2")], "manufacturer string, doc_id string"))
+    stores.register_names(spark, store, names("A", "B", "B", None))
+    stores.unregister_names(spark, store, names("A", "x"))
+    stores.register_names(spark, store, names("A", "a ", "B"))
+    assert held() == [("A", None, 3), ("B", None, 1), ("a ", "2", 0)]
+    tables.write_new_table(names("unfinished"), f"{store}/version-stopped")  # a run that stopped before the log named its version
+    stores.start_registry(spark, store, spark.createDataFrame([("Z", "9")], "manufacturer string, doc_id string"))
+    assert held() == [("A", None, 3), ("B", None, 1), ("a ", "2", 0)]
+
+
+def test_inventory_continues(spark, tmp_path):
+    store, folder = str(tmp_path / "inventory"), data_dir("sf0.001")
+    first = jobs.update_inventory_store(spark, folder, store).count()
+    files, rows = {p.name for p in (tmp_path / "inventory").rglob("part-*")}, stores.read_inventory(spark, store).count()
+    assert first and read_inventory_csv(spark, f"{store}/inventory_csv").count() == rows
+    assert jobs.update_inventory_store(spark, folder, store).count() == first
+    assert stores.read_inventory(spark, store).count() == rows == read_inventory_csv(spark, f"{store}/inventory_csv").count()
+    assert {p.name for p in (tmp_path / "inventory").rglob("part-*.snappy.parquet")} <= files
+
+    # Made-up offers of a new run: only the part that is new in it is added, and a stopped run's lines are caught up.
+    held = stores.read_inventory(spark, store).first()
+    offer = lambda crawl, part: (crawl, part, 4, "1,5", "M", None, "x", 2.0)
+    rated = spark.createDataFrame([offer("new", "P"), offer(held.crawl_id, held.part_id)], ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in stores.INVENTORY.fields[:8]))
+    captures = spark.createDataFrame([("new", at(5)), ("new", at(7))], "crawl_id string, captured_at timestamp")
+    stores.append_inventory(spark, store, rated, captures)
+    added = stores.read_inventory(spark, store).where("part_id = 'P'").collect()
+    assert [(r.crawl_id, r.run_at) for r in added] == [("new", at(7))] and read_inventory_csv(spark, f"{store}/inventory_csv").count() == rows + 1
+
+
+def test_manufacturer_catalogs_continue(spark, tmp_path):
+    """One manufacturer's run, then all of them: what is stored first stays."""
+    store, folder = str(tmp_path / "catalogs"), data_dir("sf0.001")
+    names = sorted({r.manufacturer for r in jobs.update_manufacturer_catalogs(spark, folder).collect()})
+    last = jobs.build_manufacturer_catalog(spark, folder, names[-1], store).count()
+    assert last and jobs.build_manufacturer_catalog(spark, folder, names[-1], store).count() == last
+    whole = jobs.update_manufacturer_catalogs(spark, folder, store)
+    assert whole.where(F.col("manufacturer") == names[-1]).count() == last
+    assert whole.count() == whole.select("crawl_id", "product_id").distinct().count() == jobs.update_manufacturer_catalogs(spark, folder, store).count()
