@@ -26,6 +26,7 @@ from partpulse.plans import catalog as catalog_plan
 from partpulse.plans import discovery
 from partpulse.plans import inventory as inventory_plan
 from partpulse.plans import market
+from partpulse.plans import nightly
 from partpulse.plans import reports
 from partpulse.plans import stored
 from partpulse.plans import stores
@@ -399,7 +400,7 @@ def register_manufacturers(spark, folder, store: str | None = None):
 def unregister_manufacturers(spark, folder, names=EXAMPLE_REMOVED, store: str | None = None):
     """The registry without the given names, stored as a new version; ``store`` as in ``register_manufacturers``."""
     store = _registry(spark, folder, store)
-    stores.unregister_names(spark, store, spark.createDataFrame([(n,) for n in names], "manufacturer string"))
+    stores.unregister_names(spark, store, names)
     return stores.read_version(spark, store, stores.REGISTRY).select("doc_id", "manufacturer")
 
 
@@ -436,6 +437,14 @@ def registry_name_clashes(spark, folder):
     return reg.registry_name_clashes(_t(spark, folder, "manufacturers"))
 
 
+def nightly_update(spark, folder, store: str | None = None):
+    """Links, catalog and inventory of all captured nights in three stores, with what each night added.
+
+    ``store`` names a folder of such stores to continue."""
+    snapshots, watched = _t(spark, folder, "snapshots"), _t(spark, folder, "watch_parts")
+    return nightly.nightly_update(spark, store or fresh_dir(spark, "nightly"), snapshots, _t(spark, folder, "manufacturers"), _t(spark, folder, "categories"), watched)
+
+
 # ---------------------------------------------------------------- snapshots
 
 def ingest_snapshots(spark, folder):
@@ -609,6 +618,11 @@ def broker_stock_totals(spark, folder):
     return reports.broker_stock_totals(inv.clean_offers(_t(spark, folder, "offers")))
 
 
+def broker_stock_moves(spark, folder):
+    """Which brokers came, left, or offer more or less of a part than in the run before."""
+    return reports.broker_stock_moves(inv.clean_offers(_t(spark, folder, "offers")), _t(spark, folder, "demand"))
+
+
 def part_demand_history(spark, folder):
     """One daily search history per part from the charts of all runs, the newest capture winning."""
     return reports.part_demand_history(_t(spark, folder, "demand"))

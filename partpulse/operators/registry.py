@@ -31,18 +31,15 @@ def new_categories(found: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def add_manufacturers(registry: DataFrame, names: DataFrame) -> DataFrame:
-    """The registry plus each name (column ``manufacturer``) not present exactly."""
+    """The registry plus each name (column ``manufacturer``) not present exactly; its other columns are null."""
     new = (names.select("manufacturer").where(F.col("manufacturer").isNotNull()).distinct()
-           .join(registry.select("manufacturer"), "manufacturer", "left_anti")
-           .select(F.lit(None).cast("string").alias("doc_id"), "manufacturer"))
-    return registry.select("doc_id", "manufacturer").unionByName(new)
+           .join(registry.select("manufacturer"), "manufacturer", "left_anti"))
+    return registry.unionByName(new, allowMissingColumns=True)
 
 
 def remove_manufacturers(registry: DataFrame, names) -> DataFrame:
     """Registry rows whose name equals none of ``names`` exactly."""
-    names = list(names)
-    keep = ~F.col("manufacturer").isin(names) | F.col("manufacturer").isNull()
-    return registry.where(keep).select("doc_id", "manufacturer")
+    return registry.where(~F.col("manufacturer").isin(list(names)) | F.col("manufacturer").isNull())
 
 
 def dedupe_categories(categories: DataFrame) -> DataFrame:

@@ -35,12 +35,13 @@ def discover_categories(snapshots: DataFrame, manufacturers: DataFrame, categori
     return new_categories(found, categories).select(*FOUND_COLUMNS, "captured_at")
 
 
-def as_category_documents(new_links: DataFrame) -> DataFrame:
-    """New links shaped as category store rows, with a stable 24-hex id."""
+def as_category_documents(new_links: DataFrame, extra=()) -> DataFrame:
+    """New links shaped as category store rows, with a stable 24-hex id.
+    ``extra`` names further columns to keep."""
     doc_id = F.substring(F.sha2(F.concat_ws(":", F.col("snap_id").cast("string"),
                                             F.col("link_pos").cast("string")), 256), 1, 24)
     return new_links.select(doc_id.alias("doc_id"), "manufacturer", "name", "url",
-                            "num_of_products", F.col("captured_at").alias("found_at"))
+                            "num_of_products", F.col("captured_at").alias("found_at"), *extra)
 
 
 def category_count_changes(snapshots: DataFrame, manufacturers: DataFrame,

@@ -173,22 +173,50 @@ def watched_parts_without_stock(watch_parts: DataFrame, stock_pages: DataFrame,
                     .otherwise(F.lit("no_page")).alias("status"), "requests"))
 
 
-def broker_stock_totals(offers: DataFrame) -> DataFrame:
-    """Per run, part and country: offers, the sum of the quantities read, how many
-    are lower bounds (a plus sign) and how many texts could not be read.
+def _with_quantity(offers: DataFrame) -> DataFrame:
+    """``offers`` with ``_number``, the quantity read (else null), and ``_least``, whether it is a lower bound.
 
     A quantity is 1 to 12 digits, plain or in comma-separated groups of three, then
     optionally K for thousands and a plus sign; spaces around it do not count."""
     text = F.trim("quantity")
     digits = F.replace(F.regexp_extract(text, r"^([0-9,]+)[Kk]?\+?$", 1), F.lit(","), F.lit(""))
     shaped = F.regexp_like(text, F.lit(r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)[Kk]?\+?\z"))
-    read = shaped & F.length(digits).between(1, 12)
     thousands = F.when(F.regexp_like(text, F.lit("[Kk]")), 1000).otherwise(1)
-    return (offers.withColumns({"_read": F.coalesce(read, F.lit(False)), "_digits": digits, "_times": thousands, "_least": text.endswith("+")})
-            .groupBy("crawl_id", "part_id", "country").agg(
-                F.count("*").alias("offers"),
-                F.coalesce(F.sum(F.when(F.col("_read"), F.expr("try_cast(_digits as bigint)") * F.col("_times"))), F.lit(0)).cast("bigint").alias("quantity"),
-                F.count_if(F.col("_read") & F.col("_least")).alias("at_least"), F.count_if(~F.col("_read")).alias("unread")))
+    number = F.when(shaped & F.length(digits).between(1, 12), digits.try_cast("bigint") * thousands)
+    return offers.withColumns({"_number": number, "_least": text.endswith("+")})
+
+
+def broker_stock_totals(offers: DataFrame) -> DataFrame:
+    """Per run, part and country: offers, the sum of the quantities read, how many
+    are lower bounds (a plus sign) and how many texts could not be read."""
+    return _with_quantity(offers).groupBy("crawl_id", "part_id", "country").agg(
+        F.count("*").alias("offers"), F.coalesce(F.sum("_number"), F.lit(0)).cast("bigint").alias("quantity"),
+        F.count_if(F.col("_number").isNotNull() & F.col("_least")).alias("at_least"), F.count_if(F.col("_number").isNull()).alias("unread"))
+
+
+def broker_stock_moves(offers: DataFrame, demand: DataFrame) -> DataFrame:
+    """Per part, run after its first one, and company that offers it in this run or the one before: offers and quantity of both, and the ``move``.
+
+    A part's runs are those with an offer or a chart of it, in the order of their latest chart capture; runs without
+    any come first, and ties go by ``crawl_id``. No company is one company."""
+    times = demand.groupBy("crawl_id").agg(F.max("captured_at").alias("time"))
+    pairs = offers.select("part_id", "crawl_id").unionByName(demand.select("part_id", "crawl_id")).distinct()
+    order = Window.partitionBy("part_id").orderBy("time", "crawl_id")
+    runs = pairs.join(times, "crawl_id", "left").withColumns({"prev_crawl_id": F.lag("crawl_id").over(order), "next_crawl_id": F.lead("crawl_id").over(order)})
+    stock = (_with_quantity(offers).groupBy("part_id", "crawl_id", "company")
+             .agg(F.count("*").alias("n"), F.coalesce(F.sum("_number"), F.lit(0)).cast("bigint").alias("total")).join(runs, ["part_id", "crawl_id"]))
+    zero = F.lit(0).cast("bigint")
+    # Each company's stock counts once for its own run and once, as the earlier stock, for the next.
+    now = stock.where("prev_crawl_id is not null").select(
+        "part_id", "crawl_id", "company", "prev_crawl_id", zero.alias("prev_offers"), F.col("n").alias("offers"), zero.alias("prev_quantity"), F.col("total").alias("quantity"))
+    before = stock.where("next_crawl_id is not null").select(
+        "part_id", F.col("next_crawl_id").alias("crawl_id"), "company", F.col("crawl_id").alias("prev_crawl_id"),
+        F.col("n").alias("prev_offers"), zero.alias("offers"), F.col("total").alias("prev_quantity"), zero.alias("quantity"))
+    counts = ("prev_offers", "offers", "prev_quantity", "quantity")
+    move = (F.when(F.col("prev_offers") == 0, "new").when(F.col("offers") == 0, "gone").when(F.col("quantity") > F.col("prev_quantity"), "more")
+            .when(F.col("quantity") < F.col("prev_quantity"), "less").otherwise("same"))
+    return (now.unionByName(before).groupBy("part_id", "crawl_id", "company", "prev_crawl_id")
+            .agg(*(F.sum(c).alias(c) for c in counts)).withColumn("move", move))
 
 
 def part_demand_history(demand: DataFrame) -> DataFrame:

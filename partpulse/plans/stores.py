@@ -17,6 +17,7 @@ from partpulse import schemas
 from partpulse.operators import catalog as cat
 from partpulse.operators import extract as ex
 from partpulse.operators.inventory import OFFER_COLUMNS
+from partpulse.operators.registry import add_manufacturers, remove_manufacturers
 from partpulse.plans.catalog import ROW_COLUMNS, catalog_with_capture, crawl_rows
 from partpulse.plans.discovery import registry_search_pages
 from partpulse.sources.csv_sink import append_inventory_csv
@@ -96,15 +97,13 @@ def start_registry(spark: SparkSession, store: str, manufacturers: DataFrame) ->
 
 def register_names(spark: SparkSession, store: str, names: DataFrame) -> None:
     """Add each name (column ``manufacturer``) that the registry does not hold exactly, once; ``added_in`` is the new version's number."""
-    registry = read_version(spark, store, REGISTRY)
-    new = (names.select("manufacturer").where("manufacturer is not null").distinct().join(registry, "manufacturer", "left_anti")
-           .select("manufacturer", F.lit(None).cast("string").alias("doc_id"), F.lit(latest_version(spark, store) + 1).alias("added_in")))
-    commit_version(registry.unionByName(new), store)
+    registry = add_manufacturers(read_version(spark, store, REGISTRY), names)
+    commit_version(registry.fillna({"added_in": latest_version(spark, store) + 1}), store)
 
 
-def unregister_names(spark: SparkSession, store: str, names: DataFrame) -> None:
+def unregister_names(spark: SparkSession, store: str, names) -> None:
     """Remove every row whose name is exactly one of ``names``."""
-    commit_version(read_version(spark, store, REGISTRY).join(names.select("manufacturer"), "manufacturer", "left_anti").select(*REGISTRY.names), store)
+    commit_version(remove_manufacturers(read_version(spark, store, REGISTRY), names), store)
 
 
 def manufacturer_rows(snapshots: DataFrame, categories: DataFrame, manufacturer: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from partpulse import jobs, schemas
 from partpulse.operators.snapshots import page_checks
-from partpulse.plans import market, stores
+from partpulse.plans import market, nightly, stores
 from partpulse.sources import tables, versions
 from partpulse.sources.csv_sink import read_inventory_csv
 from partpulse.sources.tables import table_path
@@ -87,7 +87,7 @@ def test_versions_follow_one_another(spark, tmp_path):
     assert held() == []
     stores.start_registry(spark, store, spark.createDataFrame([("A", "1"), ("a ", "2")], "manufacturer string, doc_id string"))
     stores.register_names(spark, store, names("A", "B", "B", None))
-    stores.unregister_names(spark, store, names("A", "x"))
+    stores.unregister_names(spark, store, ["A", "x"])
     stores.register_names(spark, store, names("A", "a ", "B"))
     assert held() == [("A", None, 3), ("B", None, 1), ("a ", "2", 0)]
     tables.write_new_table(names("unfinished"), f"{store}/version-stopped")  # a run that stopped before the log named its version
@@ -123,3 +123,15 @@ def test_manufacturer_catalogs_continue(spark, tmp_path):
     whole = jobs.update_manufacturer_catalogs(spark, folder, store)
     assert whole.where(F.col("manufacturer") == names[-1]).count() == last
     assert whole.count() == whole.select("crawl_id", "product_id").distinct().count() == jobs.update_manufacturer_catalogs(spark, folder, store).count()
+
+
+def test_nights_continue(spark, tmp_path):
+    """All nights at once give what earlier and later nights give in turn, and a repeated pass adds nothing."""
+    tables_of = lambda name: tables.read_table(spark, data_dir("sf0.001"), name)
+    pages, others = tables_of("snapshots"), [tables_of(n) for n in ("manufacturers", "categories", "watch_parts")]
+    run = lambda store, pages: sorted(map(tuple, nightly.nightly_update(spark, str(tmp_path / store), pages, *others).collect()))
+    whole = run("whole", pages)
+    assert sum(r[1] for r in whole) and sum(r[2] for r in whole) and sum(r[3] for r in whole) and run("whole", pages) == whole
+    nights = nightly.crawl_nights(pages)
+    early = pages.join(nights.where(F.col("night") <= whole[len(whole) // 2][0]), "crawl_id", "left_semi")
+    assert run("parts", early) == whole[:len(whole) // 2 + 1] and run("parts", pages) == whole
