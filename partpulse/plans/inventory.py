@@ -10,7 +10,6 @@ from partpulse.operators import extract as ex
 from partpulse.operators import inventory as inv
 from partpulse.operators.snapshots import select_snapshots
 from partpulse.operators.suspects import keep_listed
-from partpulse.sources.tables import written
 
 DEFAULT_K = 10
 DEFAULT_THRESHOLD = 1.0
@@ -87,7 +86,7 @@ def rate_inventory(snapshots: DataFrame, watch_parts: DataFrame) -> DataFrame:
     Parts with no usable offer are omitted."""
     work = watch_parts.select("part_id").where(F.col("part_id").isNotNull()).distinct()
     keys = snapshots.where(F.col("kind").isin("stock", "chart")).select("kind", "crawl_id", "subject", "seq", "snap_id")
-    pages = keep_listed(snapshots, "snap_id", written(newest_pages(select_snapshots(keys, work)), "newest-pages"))
+    pages = keep_listed(snapshots, "snap_id", newest_pages(select_snapshots(keys, work)))
     offers = inv.clean_offers(ex.extract_stock_offers(pages.where(F.col("kind") == "stock")).select(*inv.OFFER_COLUMNS))
     # Charts of the work list are scored without first filtering them to runs
     # with offers: that filter would parse the stock pages a second time, while

@@ -26,7 +26,8 @@ from partpulse.plans.inventory import rate_inventory_tables
 from partpulse.session import fresh_dir, use_table_time_zone
 from partpulse.sources.tables import path_exists, read_table
 
-DEFAULT_CHUNKS = 8
+#: Rows of all sources that are computed and committed at a time, if the caller sets no number of chunks. There are two chunks at least.
+CHUNK_ROWS = 50_000_000
 
 _COMMITS = StructType([StructField("path", StringType())])
 
@@ -45,12 +46,13 @@ def _read(spark: SparkSession, out_dir: str, schema) -> DataFrame:
 
 
 def run_chunks(spark: SparkSession, sources: list[DataFrame], keys: list[str], compute, out_dir: str,
-               chunks: int = DEFAULT_CHUNKS, max_chunks: int | None = None) -> int:
+               chunks: int | None = None, max_chunks: int | None = None) -> int:
     """Compute and commit what ``compute(*sources)`` gives for keys not committed yet; returns the chunks committed.
 
     The keys are those of the first source; all sources have the key columns.
     ``max_chunks`` stops early, as an interruption would."""
     key_schema = StructType([sources[0].schema[k] for k in keys])
+    chunks = chunks or max(2, -(-sum(s.count() for s in sources) // CHUNK_ROWS))
     done = _read(spark, out_dir, key_schema).distinct()
     chunk = F.pmod(F.xxhash64(*keys), F.lit(chunks)).cast("int")
     split = fresh_dir(spark, "pending")
@@ -78,14 +80,14 @@ def run_chunks(spark: SparkSession, sources: list[DataFrame], keys: list[str], c
 
 
 def resume_catalog_build(spark: SparkSession, rows: DataFrame, out_dir: str,
-                         chunks: int = DEFAULT_CHUNKS, max_chunks: int | None = None) -> DataFrame:
+                         chunks: int | None = None, max_chunks: int | None = None) -> DataFrame:
     """Catalog from listing rows; complete crawls are committed whole."""
     run_chunks(spark, [rows], ["crawl_id"], catalog_from_rows, out_dir, chunks, max_chunks)
     return _read(spark, out_dir, schemas.CATALOG)
 
 
 def resume_inventory_rating(spark: SparkSession, offers: DataFrame, demand: DataFrame, out_dir: str,
-                            chunks: int = DEFAULT_CHUNKS, max_chunks: int | None = None) -> DataFrame:
+                            chunks: int | None = None, max_chunks: int | None = None) -> DataFrame:
     """Rated offers; those of one run and part are committed together.
 
     Offers and chart of a run and part fall in the same chunk."""

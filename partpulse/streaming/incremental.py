@@ -6,7 +6,8 @@ and forgotten. Each micro-batch therefore:
 
 1. stages its rows under ``staged/batch_id=N``, clustered and sorted by a hash
    bucket of the group key, so a later read of a few buckets skips the other
-   row groups by their statistics;
+   row groups by their statistics; every ``MERGED`` batches are then merged into
+   one folder under ``merged``, and as many of those into a larger one;
 2. recomputes the groups it touched from all staged rows of those groups;
 3. writes the new results under ``results/batch_id=N`` and the touched keys
    under ``versions/batch_id=N``.
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 
 from partpulse.sources.tables import path_exists
 
+#: Folders of staged rows that are merged into one. A batch reads less than this many folders of each size.
+MERGED = 8
+
 # Hash buckets of staged rows. A micro-batch rereads only the buckets of the
 # groups it touched; staged files are sorted by bucket, so Parquet row-group
 # statistics let the read skip the others.
@@ -48,11 +52,32 @@ class KeyedRecompute:
     def _path(self, *parts):
         return os.path.join(self.state_dir, *parts)
 
+    def _folders(self, spark: SparkSession, first: int, end: int, largest: int | None = None) -> list[str]:
+        """The fewest folders that hold the staged rows of batches ``first`` to ``end`` (exclusive)."""
+        found = []
+        while first < end:
+            size = 1
+            while (first % (size * MERGED) == 0 and first + size * MERGED <= end and (largest is None or size * MERGED <= largest)
+                   and path_exists(spark, self._path("merged", f"{size * MERGED}-{first}", "_SUCCESS"))):
+                size *= MERGED
+            found.append(self._path("merged", f"{size}-{first}") if size > 1 else self._path("staged", f"batch_id={first}"))
+            first += size
+        return found
+
+    def _merge(self, spark: SparkSession, batch_id: int) -> None:
+        """Merge the latest folders of one size once there are ``MERGED``. A replayed batch writes the same folder again."""
+        size = MERGED
+        while (batch_id + 1) % size == 0:
+            first = batch_id + 1 - size
+            rows = spark.read.parquet(*self._folders(spark, first, batch_id + 1, size // MERGED))
+            (rows.repartition("_bucket").sortWithinPartitions("_bucket")
+             .write.mode("overwrite").parquet(self._path("merged", f"{size}-{first}")))
+            size *= MERGED
+
     def staged_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        path = self._path("staged")
-        if not path_exists(spark, path):
-            return None
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+        """The rows of all earlier batches."""
+        folders = self._folders(spark, 0, batch_id)
+        return spark.read.parquet(*folders) if folders else None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -63,14 +88,13 @@ class KeyedRecompute:
          .write.mode("overwrite").parquet(staged_now))
         touched = spark.read.parquet(staged_now).select(*self.keys, "_bucket").distinct()
         buckets = [r["_bucket"] for r in touched.select("_bucket").distinct().collect()]
-        staged = (spark.read.parquet(self._path("staged"))
-                  .where((F.col("batch_id") <= batch_id) & F.col("_bucket").isin(buckets))
-                  .join(touched.drop("_bucket"), self.keys, "left_semi")
-                  .drop("batch_id", "_bucket"))
+        staged = (spark.read.parquet(*self._folders(spark, 0, batch_id + 1)).where(F.col("_bucket").isin(buckets))
+                  .join(touched.drop("_bucket"), self.keys, "left_semi").drop("_bucket"))
         self.compute(staged).write.mode("overwrite").parquet(
             self._path("results", f"batch_id={batch_id}"))
         touched.drop("_bucket").write.mode("overwrite").parquet(
             self._path("versions", f"batch_id={batch_id}"))
+        self._merge(spark, batch_id)
 
     def current(self, spark: SparkSession, schema) -> DataFrame:
         """The latest result of every group."""

@@ -12,6 +12,7 @@ from partpulse.plans import inventory as inventory_plan
 from partpulse.plans import resumable
 from partpulse.sources.csv_sink import append_inventory_csv, read_inventory_csv
 from partpulse.sources.tables import read_table, table_path
+from partpulse.streaming import incremental
 from partpulse.streaming import jobs as stream_jobs
 from tests.conftest import data_dir
 
@@ -191,3 +192,23 @@ def test_ingest_writes_accepted_pages_by_kind_and_quarantine(spark):
     snaps = read_table(spark, folder, "snapshots")
     assert accepted.count() + quarantined.count() == snaps.select("snap_id").distinct().count()
     assert accepted.select("snap_id").distinct().count() == accepted.count()
+
+
+def test_staged_batches_are_merged(spark, tmp_path, monkeypatch):
+    """Every group stays right while batches are merged, and a batch reads few folders."""
+    monkeypatch.setattr(incremental, "MERGED", 2)
+    totals = lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"), F.count("*").alias("rows"))
+    handler = incremental.KeyedRecompute(str(tmp_path), ["key"], totals)
+    expected = {}
+    for batch_id in range(7):
+        rows = [(k, 10 ** batch_id) for k in range(4) if (batch_id + k) % 3]
+        for k, n in rows:
+            total, count = expected.get(k, (0, 0))
+            expected[k] = total + n, count + 1
+        batch = spark.createDataFrame(rows, "key int, n long")
+        handler(batch, batch_id)
+        if batch_id in (3, 6):
+            handler(batch, batch_id)  # replayed after a failure
+        assert {r.key: (r.n, r.rows) for r in handler.current(spark, totals(batch).schema).collect()} == expected
+    assert [os.path.basename(f) for f in handler._folders(spark, 0, 7)] == ["4-0", "2-4", "batch_id=6"]
+    assert handler.staged_before(spark, 0) is None and handler.staged_before(spark, 3).count() < handler.staged_before(spark, 7).count()
