@@ -24,6 +24,7 @@ from partpulse.operators import snapshots as snap
 from partpulse.plans import captures
 from partpulse.plans import catalog as catalog_plan
 from partpulse.plans import discovery
+from partpulse.plans import forecast
 from partpulse.plans import inventory as inventory_plan
 from partpulse.plans import market
 from partpulse.plans import nightly
@@ -628,6 +629,11 @@ def part_demand_history(spark, folder):
     return reports.part_demand_history(_t(spark, folder, "demand"))
 
 
+def forecast_searches(spark, folder):
+    """Mean daily searches expected of every part in the week after its last known day, with a test on the week before."""
+    return forecast.forecast_searches(part_demand_history(spark, folder))
+
+
 def approx_distinct_parts_per_company(spark, folder):
     """Sketched distinct part counts per broker company."""
     return reports.approx_distinct_parts_per_company(_t(spark, folder, "offers"))
