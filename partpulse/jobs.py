@@ -33,7 +33,7 @@ from partpulse.plans import stored
 from partpulse.plans import stores
 from partpulse.session import fresh_dir, use_table_time_zone
 from partpulse.shipping import ship_package
-from partpulse.sources import tables
+from partpulse.sources import keyed, tables
 from partpulse.sources.csv_sink import append_inventory_csv as write_inventory_csv
 from partpulse.sources.csv_sink import read_inventory_csv
 from partpulse.sources.saved_pages import read_saved_pages
@@ -335,11 +335,13 @@ def page_demand_scores(spark, folder):
 
 def _discover(spark, folder, manufacturer=None, store=None):
     store = store or os.path.join(fresh_dir(spark, "category-store"), "categories")
-    known = _t(spark, folder, "categories")
-    found = discovery.discover_categories(_pages(spark, folder, "search"), _t(spark, folder, "manufacturers"),
-                                          known.unionByName(stores.read_store(spark, store, known.schema)), manufacturer)
-    found = tables.written(found, "found-links")
-    tables.append_table(discovery.as_category_documents(found), store)
+    pages = _pages(spark, folder, "search")
+    brought = pages.select(F.col("subject").alias("manufacturer"))
+    brought = brought if manufacturer is None else brought.where(F.col("manufacturer") == manufacturer)
+    known = reg.category_urls(_t(spark, folder, "categories"), manufacturer)
+    known = known.unionByName(keyed.read_near(spark, store, known.schema, "manufacturer", brought))
+    found = tables.written(discovery.discover_categories(pages, _t(spark, folder, "manufacturers"), known, manufacturer), "new-links")
+    keyed.write_keyed(discovery.as_category_documents(found), store, "manufacturer")
     return found.drop("captured_at")
 
 

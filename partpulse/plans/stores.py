@@ -21,6 +21,7 @@ from partpulse.operators.registry import add_manufacturers, remove_manufacturers
 from partpulse.plans.catalog import ROW_COLUMNS, catalog_with_capture, crawl_rows
 from partpulse.plans.discovery import registry_search_pages
 from partpulse.sources.csv_sink import append_inventory_csv
+from partpulse.sources.keyed import read_near, write_keyed
 from partpulse.sources.tables import append_table, path_exists, written
 from partpulse.sources.versions import commit_version, latest_version, read_version
 
@@ -37,7 +38,7 @@ INVENTORY = StructType([
 
 def read_store(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of a store; none if it was never written."""
-    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def document_versions(docs: DataFrame) -> DataFrame:
@@ -85,8 +86,9 @@ def append_links(spark: SparkSession, store: str, search_pages: DataFrame, manuf
     found = written(found.join(discovery_runs(search_pages), "crawl_id").select(*CATEGORY_LINKS.names), "found-links")
     link = ["manufacturer", "name"]
     first = found.groupBy(*link).agg(F.min("run").alias("run"))
-    new = found.join(first, [*link, "run"]).join(read_store(spark, store, CATEGORY_LINKS).select(*link), link, "left_anti")
-    append_table(new.select(*CATEGORY_LINKS.names), store)
+    known = read_near(spark, store, CATEGORY_LINKS, "manufacturer", found)
+    new = found.join(first, [*link, "run"]).join(known.select(*link), link, "left_anti")
+    write_keyed(new.select(*CATEGORY_LINKS.names), store, "manufacturer")
 
 
 def start_registry(spark: SparkSession, store: str, manufacturers: DataFrame) -> None:

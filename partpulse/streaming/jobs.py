@@ -23,8 +23,10 @@ from partpulse.operators import extract as ex
 from partpulse.operators.registry import new_categories
 from partpulse.plans import discovery
 from partpulse.plans.inventory import newest_page_only
+from partpulse.plans.stores import read_store
 from partpulse.session import fresh_dir, use_table_time_zone
 from partpulse.shipping import ship_package
+from partpulse.sources.keyed import read_near, write_keyed
 from partpulse.sources.tables import path_exists, read_table, stream_table
 from partpulse.streaming.incremental import KeyedRecompute, bucket_of
 
@@ -134,17 +136,16 @@ class _OfferBatch:
     """Per batch: the offers of pages that no earlier batch has stored, in a folder of their own.
 
     Seen pages are known by the ``snap_id`` of the stored offers, so the stream
-    keeps no state; a replayed batch writes the same folder again."""
+    keeps no state; a replayed batch writes the same folder again. Copies of a
+    page share its run, so only runs that the batch brings are looked up."""
 
     def __init__(self, table: str):
         self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        offers = ex.extract_stock_offers(batch).select(*OFFER_COLUMNS)
-        if path_exists(batch.sparkSession, self.table):
-            seen = batch.sparkSession.read.schema(_STORED_OFFERS).parquet(self.table).where(F.col("batch_id") < batch_id)
-            offers = offers.join(seen.select("snap_id"), "snap_id", "left_anti").select(*OFFER_COLUMNS)
-        offers.write.mode("overwrite").parquet(os.path.join(self.table, f"batch_id={batch_id}"))
+        seen = read_near(batch.sparkSession, self.table, _STORED_OFFERS, "crawl_id", batch).where(F.col("batch_id") < batch_id)
+        offers = ex.extract_stock_offers(batch).join(seen.select("snap_id"), "snap_id", "left_anti").select(*OFFER_COLUMNS)
+        write_keyed(offers, os.path.join(self.table, f"batch_id={batch_id}"), "crawl_id", "overwrite")
 
 
 def run_offer_stream(spark: SparkSession, folder: str, out_dir: str,
@@ -155,7 +156,7 @@ def run_offer_stream(spark: SparkSession, folder: str, out_dir: str,
     _run(pages.where(F.col("kind") == "stock").writeStream.foreachBatch(_OfferBatch(table)), os.path.join(out_dir, "_checkpoint"))
     if not path_exists(spark, table):
         return spark.createDataFrame([], _STORED_OFFERS).drop("batch_id")
-    return spark.read.schema(_STORED_OFFERS).parquet(table).drop("batch_id")
+    return spark.read.schema(_STORED_OFFERS).parquet(table).select(*OFFER_COLUMNS)
 
 
 def stream_extract_offers(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,33 +168,53 @@ def stream_extract_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------- discovery
 
+_STORED_LINKS = StructType([*schemas.CATEGORIES, StructField("batch_id", IntegerType())])
+_LINK = StructType([_STORED_LINKS["manufacturer"], _STORED_LINKS["name"]])
+
+
 class _DiscoveryBatch:
     """Per batch: new links of registry manufacturers, appended to the store.
 
-    The store is the base category table plus ``appended/batch_id=N``; a batch
-    compares with the store as of the previous batches and overwrites only its
-    own folder, so a replayed batch appends the same rows once."""
+    The store is the category table plus ``appended/batch_id=N``, both by
+    manufacturer; a batch compares with what earlier ones stored for its own
+    manufacturers and overwrites only its own folder, so a replayed batch
+    appends the same rows once."""
 
     def __init__(self, folder: str, state_dir: str):
         self.folder = folder
+        self.known = os.path.join(state_dir, "known")
         self.appended = os.path.join(state_dir, "appended")
 
-    def store(self, spark, batch_id):
-        base = read_table(spark, self.folder, "categories").select("manufacturer", "name")
-        if path_exists(spark, self.appended):
-            earlier = (spark.read.parquet(self.appended).where(F.col("batch_id") < batch_id)
-                       .select("manufacturer", "name"))
-            base = base.unionByName(earlier)
-        return base
+    def start(self, spark: SparkSession) -> None:
+        """Take the category table over, once. Repeating a copy that was stopped half-way does no harm: names are only looked up."""
+        if not path_exists(spark, os.path.join(self.known, "_SUCCESS")):
+            write_keyed(read_table(spark, self.folder, "categories").select(*_LINK.names).distinct(), self.known, "manufacturer")
+
+    def store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Links that were stored before this batch, of manufacturers that may be in it."""
+        brought = batch.select(F.col("subject").alias("manufacturer"))
+        known, appended = (read_near(batch.sparkSession, path, schema, "manufacturer", brought)
+                           for path, schema in ((self.known, _LINK), (self.appended, _STORED_LINKS)))
+        return known.unionByName(appended.where(F.col("batch_id") < batch_id).select(*_LINK.names))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         registry = read_table(spark, self.folder, "manufacturers")
         pages = discovery.registry_search_pages(batch, registry)
         found = ex.extract_categories(pages)
-        new = new_categories(found, self.store(spark, batch_id))
-        (discovery.as_category_documents(new)
-         .write.mode("overwrite").parquet(os.path.join(self.appended, f"batch_id={batch_id}")))
+        new = new_categories(found, self.store(batch, batch_id))
+        write_keyed(discovery.as_category_documents(new), os.path.join(self.appended, f"batch_id={batch_id}"), "manufacturer", "overwrite")
+
+
+def run_discovery_stream(spark: SparkSession, folder: str, state_dir: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Run the discovery stream over the captured pages until all present files are read, keeping
+    its store in ``state_dir``; returns all links it has appended. The category table is read when the store begins."""
+    handler = _DiscoveryBatch(folder, state_dir)
+    handler.start(spark)
+    pages = stream_table(spark, folder, "snapshots", max_files_per_trigger).where(F.col("kind") == "search")
+    _run(pages.writeStream.foreachBatch(handler), os.path.join(state_dir, "_checkpoint"))
+    return read_store(spark, handler.appended, _STORED_LINKS)
 
 
 def stream_category_discovery(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,11 +222,4 @@ def stream_category_discovery(spark: SparkSession, folder: str) -> DataFrame:
     batch by batch; returns the appended store rows."""
     ship_package(spark)
     use_table_time_zone(spark)
-    state = fresh_dir(spark, "stream-discovery")
-    handler = _DiscoveryBatch(folder, state)
-    pages = stream_table(spark, folder, "snapshots").where(F.col("kind") == "search")
-    _run(pages.writeStream.foreachBatch(handler), os.path.join(state, "_checkpoint"))
-    if not path_exists(spark, handler.appended):
-        return spark.createDataFrame(
-            [], StructType(schemas.CATEGORIES.fields + [StructField("batch_id", IntegerType())]))
-    return spark.read.parquet(handler.appended)
+    return run_discovery_stream(spark, folder, fresh_dir(spark, "stream-discovery"))
