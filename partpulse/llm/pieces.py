@@ -18,11 +18,14 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partpulse.llm.texts import add_columns, mix
+from partpulse.shipping import ship_package
 
 SPACE = "▁"
 _WORDS = re.compile(" *[^ \n]+| +|\n")
@@ -30,13 +33,18 @@ _NEVER = np.int64(1 << 40)
 _FACTORS = np.multiply.accumulate(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 #: Encoded words that a task remembers before it starts anew.
 REMEMBERED = 400_000
+#: Longer words, such as sentences without spaces, are cut where no piece can reach across, and are not remembered.
+LONG_WORD = 40
+#: Fills up words that advance together with longer ones; no character.
+_FILL = 0x110000
 
 
 @dataclass
 class Vocabulary:
     """``hashes``: sorted hashes of the pieces' characters, ``ids`` beside them. By id: ``rank`` (the order in which
     pieces are merged, -1 for single characters) and the two pieces ``left`` and ``right`` that it is merged from.
-    ``pairs``: sorted pairs of ids that merge, ``merged`` the ranks of the results. ``spelled``: each id's UTF-8 bytes."""
+    ``pairs``: sorted pairs of ids that merge, ``merged`` the ranks of the results. ``spelled``: each id's UTF-8 bytes.
+    ``neighbours``: sorted pairs of characters that stand side by side in any piece."""
 
     hashes: np.ndarray
     ids: np.ndarray
@@ -48,6 +56,7 @@ class Vocabulary:
     merged: np.ndarray
     bytes_from: int
     spelled: list[bytes]
+    neighbours: np.ndarray
 
 
 def load(path: str) -> Vocabulary:
@@ -86,7 +95,14 @@ def load(path: str) -> Vocabulary:
     by_hash = np.argsort(hashes)
     spelled = [bytes([i - bytes_from]) if model.is_byte(i) else b"" if special[i] else text[i].encode() for i in range(size)]
     return Vocabulary(hashes[by_hash], np.array([pieces[p] for p in reached])[by_hash], max(map(len, reached)), rank, left, right,
-                      keys, np.array([pairs[k] for k in keys.tolist()], np.int64), bytes_from, spelled)
+                      keys, np.array([pairs[k] for k in keys.tolist()], np.int64), bytes_from, spelled,
+                      np.unique(np.concatenate([_neighbours(p) for p in pieces])))
+
+
+def _neighbours(text: str) -> np.ndarray:
+    """A number for each two characters side by side."""
+    characters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    return (characters[:-1] << 21) | characters[1:]
 
 
 def _hash(characters: np.ndarray) -> np.ndarray:
@@ -112,22 +128,42 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         words = [_WORDS.findall(f" {text.replace(SPACE, ' ')}") if text else [] for text in texts]
-        self.learn(set().union(*words))
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, x)), np.int32) for x in words]
-
-    def learn(self, words: set[str]) -> None:
-        """Encode all words not met before, those of one length together."""
+        long = self.learn(set().union(*words))
+        ids = [np.frombuffer(b"".join(map(self._known.__getitem__, x)), np.int32) for x in words]
+        for word in long:
+            del self._known[word]
+        return ids
+
+    def learn(self, words: set[str]) -> set[str]:
+        """Encode all words not met before, those of one length together. Returns what is too long to be remembered."""
         if len(self._known) > REMEMBERED:
             self._known.clear()
         by_length: dict[int, list[str]] = {}
         for word in words.difference(self._known):
             by_length.setdefault(len(word), []).append(word)
+        cut = {word: self._cut(word) for length in [n for n in by_length if n > LONG_WORD] for word in by_length.pop(length)}
+        whole = {word for word, parts in cut.items() if len(parts) == 1}
+        parts = whole | set().union(*cut.values()).difference(self._known, words)
+        for part in parts:  # the long ones advance together with those up to twice as long
+            by_length.setdefault(len(part) if len(part) <= LONG_WORD else 1 << (len(part) - 1).bit_length(), []).append(part)
         for length, same in by_length.items():
             block = max(1, (1 << 20) // length)
             for start in range(0, len(same), block):
                 part = same[start:start + block]
-                characters = np.frombuffer("".join(part).encode("utf-32-le"), np.uint32).reshape(-1, length)
+                characters = np.frombuffer("".join(word.ljust(length) for word in part).encode("utf-32-le"), np.uint32).reshape(-1, length)
+                if length > LONG_WORD:
+                    characters = np.where(np.arange(length) < np.array([[len(word)] for word in part]), characters, np.uint32(_FILL))
                 self._known.update(zip(part, self._paths(characters), strict=True))
+        for word in cut.keys() - whole:
+            self._known[word] = b"".join(map(self._known.__getitem__, cut[word]))
+        return {x for x in (*cut, *parts) if len(x) > LONG_WORD}
+
+    def _cut(self, word: str) -> list[str]:
+        """The parts of a word between characters that no piece holds side by side; each is encoded as if alone."""
+        pairs = _neighbours(word)
+        at = np.minimum(np.searchsorted(self._v.neighbours, pairs), len(self._v.neighbours) - 1)
+        edges = [0, *(np.flatnonzero(self._v.neighbours[at] != pairs) + 1).tolist(), len(word)]
+        return [word[a:b] for a, b in zip(edges, edges[1:])]
 
     def _pieces(self, hashes: np.ndarray) -> np.ndarray:
         """The piece of each hash, or -1."""
@@ -168,6 +204,7 @@ class Encoder:
             at = np.flatnonzero(ends)
             ids[at, ends[at] - 1] = np.where(piece[at, ends[at]] >= 0, piece[at, ends[at]], -2 - characters[at, ends[at] - 1].astype(np.int64))
             ends[at] -= back[at, ends[at]]
+        ids[ids == -2 - _FILL] = -1
         used = ids != -1
         flat, sizes = ids[used], used.sum(1)
         if (flat >= 0).all():
@@ -238,3 +275,19 @@ def encode_documents(docs: DataFrame, model: str, text: str = "text") -> DataFra
         return encode
 
     return add_columns(docs, text, fields, make, most=10 << 20)
+
+
+def decode_documents(encoded: DataFrame, model: str, tokens: str = "tokens", text: str = "text") -> DataFrame:
+    """``encoded`` with ``text``, decoded from the token ids of each row; a column of that name is replaced.
+
+    A row without ids has an empty text, and one whose ids are null a null text. Nulls among the ids are
+    skipped. An id that the model lacks stops the job.
+    """
+    ship_package(encoded.sparkSession)
+    sent = encoded.sparkSession.sparkContext.broadcast(load(model).spelled)
+
+    @F.pandas_udf("string")
+    def decoded(ids: pd.Series) -> pd.Series:
+        return ids.map(lambda row: decode(row, sent.value), na_action="ignore")
+
+    return encoded.withColumn(text, decoded(F.array_compact(tokens)))

@@ -113,7 +113,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of every document, and the text decoded from them again. The model lies in the folder TOKENIZER_DIR names."""
+    """Token ids of every document, and whether decoding them gives its text back. The model lies in the folder TOKENIZER_DIR names."""
     return pieces.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"), default_model())
 
 

@@ -4,7 +4,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from partpulse.llm.pieces import Encoder, decode, encode_documents, load
+from partpulse.llm.pieces import LONG_WORD, Encoder, decode, decode_documents, encode_documents, load
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -30,3 +30,28 @@ def test_table(documents):
     assert [rows[i].n_tokens == len(rows[i].tokens) for i in range(4)] == [True] * 4 and rows[1].tokens == []
     assert rows[0].score == "x"
     assert encode_documents(documents([]), MODEL).count() == 0
+
+
+def test_texts_without_spaces(vocabulary):
+    """Random characters made up for the test: Chinese, hex digits, Latin letters, and some that the model spells in bytes."""
+    r = random.Random(5)
+    chinese = [chr(c) for c in range(0x4E00, 0x5200)]
+    kinds = [chinese, "0123456789abcdef", "etaoinshrdlu", [*chinese[:40], *"ab1 。，😀\u0378"]]
+    texts = ["".join(r.choices(kinds[k % 4], k=r.randint(LONG_WORD - 2, 400))) for k in range(400)]
+    texts += [texts[0] + texts[1], texts[0], "international" * 20, "の" * 500]
+    library, encoder = SentencePieceProcessor(model_file=MODEL), Encoder(vocabulary)
+    for _ in range(2):
+        for text, ids in zip(texts, encoder(texts), strict=True):
+            assert ids.tolist() == library.encode(text)
+    assert max(map(len, encoder._known)) <= LONG_WORD
+
+
+def test_tables_are_decoded(spark, documents):
+    texts = ["Hello  world", None, "", "naïve 你好\n😀", " x"]
+    encoded = encode_documents(documents(texts), MODEL)
+    found = {r.doc_id: r.text for r in decode_documents(encoded.drop("text"), MODEL).collect()}
+    assert found == {i: text or "" for i, text in enumerate(texts)}
+    ids = encoded.where("doc_id = 0").first().tokens
+    odd = spark.createDataFrame([(1, None, "x"), (2, [], "x"), (3, [ids[0], None, *ids[1:]], "x")], "id int, found array<int>, text string")
+    assert [r.text for r in decode_documents(odd, MODEL, "found").orderBy("id").collect()] == [None, "", "Hello  world"]
+    assert decode_documents(encode_documents(documents([]), MODEL), MODEL).count() == 0
