@@ -20,6 +20,7 @@ _RULES = "array<struct<rule: int, priority: int, label: string, keyword: string,
 _OPEN, _CLOSE = "\x01", "\x02"
 #: How sure a match of each priority is.
 CONFIDENCE = {1: 1.0, 2: 1.0, 3: 0.9, 4: 0.5}
+_SUPPRESSING = tuple(CONFIDENCE)
 
 
 def plain_words(text: Column) -> Column:
@@ -43,20 +44,32 @@ def _matches(plain: Column) -> Column:
     return F.array_sort(F.flatten(F.transform(used, places)))
 
 
-def _resolve(matches: Column) -> Column:
-    """Mark as kept each match that no earlier one of its priority or a higher one contains. ``ends`` holds, for each
-    priority, how far matches of it and above reach; phrases (0) neither suppress nor are kept."""
-    kept_type = "array<struct<label: string, rule: int, priority: int, word: int, word_end: int, kept: boolean>>"
-    start = F.struct(F.array(*[F.lit(0)] * 4).alias("ends"), F.array().cast(kept_type).alias("found"))
+def _resolve(found: Column) -> Column:
+    """Mark as kept each match that no earlier one of its priority or a higher one contains. Phrases (0) neither suppress nor are kept.
 
-    def step(state: Column, x: Column) -> Column:
-        end = -x.before
-        free = (x.priority > 0) & (F.element_at(state.ends, F.greatest(x.priority, F.lit(1))) < end)
-        ends = F.transform(state.ends, lambda e, i: F.when((x.priority > 0) & (i + 1 >= x.priority), F.greatest(e, end)).otherwise(e))
-        found = F.struct(x.label.alias("label"), x.rule.alias("rule"), x.priority.alias("priority"), x.word.alias("word"), end.alias("word_end"), free.alias("kept"))
-        return F.struct(ends.alias("ends"), F.concat(state.found, F.array(found)).cast(kept_type).alias("found"))
-
-    return F.aggregate(matches, start, step, lambda state: state.found)
+    ``reach`` says for each match how far it and those before it go, by priority. It is a running maximum: every step
+    looks back twice as far as the one before, so time stays nearly in proportion to the matches.
+    """
+    reach_type = f"array<struct<{', '.join(f'p{p}: int' for p in _SUPPRESSING)}>>"
+    by_priority = lambda value: F.struct(*(value(p).alias(f"p{p}") for p in _SUPPRESSING))
+
+    def resolve(matches: Column) -> Column:
+        own = F.transform(matches, lambda x: by_priority(lambda p: F.when(x.priority.between(1, p), -x.before).otherwise(0))).cast(reach_type)
+        strides = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(matches), F.lit(1)))).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+        further = lambda x, y: by_priority(lambda p: F.greatest(x[f"p{p}"], y[f"p{p}"]))  # greatest() skips nulls, as before the first match
+        widen = lambda reach, stride: F.transform(reach, lambda x, i: further(x, F.get(reach, i - stride))).cast(reach_type)
+
+        def mark(reach: Column) -> Column:
+            def kept(x: Column, i: Column) -> Column:
+                before = F.get(reach, i - 1)
+                covered = F.coalesce(F.get(F.array(*(before[f"p{p}"] for p in _SUPPRESSING)), x.priority - 1), F.lit(0))
+                return (x.priority > 0) & (covered < -x.before)
+            return F.transform(matches, lambda x, i: F.struct(x.label.alias("label"), x.rule.alias("rule"), x.priority.alias("priority"),
+                                                              x.word.alias("word"), (-x.before).alias("word_end"), kept(x, i).alias("kept")))
+
+        return F.aggregate(strides, own, widen, mark)
+
+    return F.transform(F.array(found), resolve)[0]  # so that matches are found once
 
 
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:

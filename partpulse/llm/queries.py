@@ -19,6 +19,8 @@ from partpulse.llm.texts import add_columns
 
 #: Labelled texts of each class that a classifier is fitted on, at most.
 TRAINING_TEXTS = 2_000
+#: Longer texts are not learned from, so that what is fitted in one place has a bound in bytes.
+TRAINING_BYTES = 1 << 16
 _SCORE = T.StructType([T.StructField("score", T.DoubleType())])
 
 
@@ -28,14 +30,18 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def training_texts(docs: DataFrame, labels: DataFrame, label: str, held_in: F.Column | None = None,
                    most: int = TRAINING_TEXTS) -> tuple[list[bytes], np.ndarray]:
-    """Up to ``most`` texts of each class, picked by a hash of the id, and their labels."""
+    """Texts of up to ``most`` ids of each class, picked by a hash of the id, and their labels.
+
+    An id that several texts share gives one of them. Null texts count as empty; those above TRAINING_BYTES are left out.
+    """
     usable = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
     usable = (usable if held_in is None else usable.where(held_in)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     picked = [usable.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for value in (0, 1)]
     chosen = F.broadcast(picked[0].unionByName(picked[1]))
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", "label").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text or ""))
-    return [(r.text or "").encode() for r in rows], np.array([r.label for r in rows])
+    short = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.octet_length("text") <= TRAINING_BYTES)
+    rows = short.join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")).collect()
+    rows.sort(key=lambda r: r.doc_id)
+    return [r.text.encode() for r in rows], np.array([r.label for r in rows])
 
 
 def remainder(divisor: int) -> F.Column:

@@ -84,17 +84,20 @@ def join_tries(values: np.ndarray, starts: np.ndarray, depth: int, distance: int
     start = np.stack([starts, ends, starts, ends, np.zeros(len(starts), np.int64)])[:, large]
     ones: dict[int, np.ndarray] = {}
     stack = [(depth, start[:, k:k + _PAIRS]) for k in range(0, start.shape[1], _PAIRS)]
+    close_to_previous = np.zeros(len(values), bool)
+    found: list[np.ndarray] = []
     while stack:
         level, (a, a_end, b, b_end, differing) = stack.pop()
         single = (a_end - a == 1) & (b_end - b == 1)
-        if single.any():
-            x, y = a[single], b[single]
-            near = np.bitwise_count(values[x] ^ values[y]) <= distance
-            parent = _roots(parent, x[near], y[near])
-        near = ~single & (differing + level <= distance)  # whatever follows, all of both nodes are close
-        for x, x_end, y, y_end in zip(*(v[near] for v in (a, a_end, b, b_end))):
-            members = np.append(np.arange(x, x_end), np.arange(y, y_end))
-            parent = _roots(parent, members, np.full(len(members), x))
+        sure = differing + level <= distance  # whatever follows, all of both nodes are close
+        near = np.where(single, np.bitwise_count(values[a] ^ values[b]) <= distance, sure)
+        found.append(np.stack([a[near], b[near]]))
+        for first, end in ((a[near], a_end[near]), (b[near], b_end[near])):
+            while len(first):
+                first, end = first[first + 1 < end] + 1, end[first + 1 < end]
+                close_to_previous[first] = True
+        if sum(x.shape[1] for x in found) > max(_PAIRS, len(values)):  # merged rarely, as this takes a pass over all values
+            parent, found = _roots(parent, *np.concatenate(found, 1)), []
         go_on = ~single & ~near
         if not go_on.any():
             continue
@@ -112,7 +115,8 @@ def join_tries(values: np.ndarray, starts: np.ndarray, depth: int, distance: int
         filled &= (pairs[0] != pairs[2]) | (pairs[1] - pairs[0] > 1)
         pairs = pairs[:, filled]
         stack += [(bit, pairs[:, k:k + _PAIRS]) for k in range(0, pairs.shape[1], _PAIRS)]
-    return parent
+    inner = np.flatnonzero(close_to_previous)
+    return _roots(parent, *np.concatenate([np.stack([inner - 1, inner]), *found], 1))
 
 
 def links(marks: DataFrame, distance: int) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -43,3 +44,27 @@ def test_no_python_in_the_plan_and_empty_table(documents):
     found = find_licenses(documents([]))
     assert found.count() == 0
     assert "Python" not in found._jdf.queryExecution().toString() and "Exchange" not in found._jdf.queryExecution().toString()
+
+
+def expected_matches(text):
+    """Every rule tried on the whole text, and every match compared with all before it."""
+    plain = " " + "".join(w + " " for w in re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)))
+    found = []
+    for rule in license_rules.ordered():
+        for m in re.finditer(rule["pattern"], plain):
+            word = plain[:m.start()].count(" ") - 1
+            found.append((word, -(word + m[0].count(" ") + 1), rule["priority"], rule["rule"], rule["label"]))
+    found.sort()
+    covers = lambda x, y: 0 < x[2] <= y[2] and x[1] <= y[1]
+    return [(word, -end, rule, label, priority > 0 and not any(covers(x, (word, end, priority)) for x in found[:i]))
+            for i, (word, end, priority, rule, label) in enumerate(found)]
+
+
+def test_equals_all_rules_tried_on_made_up_notices(documents):
+    plain = [p for p in (r["pattern"][len("(?<= )(?:"):-len(")(?= )")] for r in license_rules.ordered()) if re.fullmatch(r"[a-z0-9 ]+", p)]
+    r = random.Random(6)
+    texts = ["", "GNU"] + [" ".join(r.choice(plain) if r.random() < 0.6 else r.choice("the license under version 2 0 3 gnu mit bsd clause or later".split())
+                                    for _ in range(r.randint(1, 80))) for _ in range(60)]
+    found = {x.doc_id: [(m.word, m.word_end, m.rule, m.label, m.kept) for m in x.matches] for x in find_licenses(documents(texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == [expected_matches(t) for t in texts]
+    assert sum(len(x) for x in found.values()) > 1000
