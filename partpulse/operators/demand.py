@@ -17,9 +17,9 @@ missing days are not filled. An empty window has share 0.
 The mean is recursive, ``y1 = x1, yi = (1 - a) y(i-1) + a xi``, so no window
 frame computes it directly. Its closed form is used instead: with ``age`` 0 at
 the newest point, ``yn = sum(x * (1 - a)^age * w)`` where ``w`` is 1 for the
-oldest point and ``a`` for the others. One ordered window numbers the points
-of each chart, and the aggregate on the same keys reuses that partitioning, so
-scoring needs a single shuffle of the demand rows.
+oldest point and ``a`` for the others. All windows over a chart have the same
+keys and order, and the aggregate on the same keys reuses their partitioning, so
+scoring needs a single shuffle and a single sort of the demand rows.
 """
 
 from __future__ import annotations
@@ -40,9 +40,15 @@ def alpha(span: int = DEFAULT_SPAN) -> float:
     return 2.0 / (span + 1.0)
 
 
+def _whole_group(keys):
+    """All points of a group, in the order that scoring needs: one sort then serves both."""
+    return (Window.partitionBy(*keys).orderBy("day", "point_pos")
+            .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
 def with_chart_as_of(demand: DataFrame, keys=CHART) -> DataFrame:
     """Add ``as_of`` (date of the chart's latest capture) and ``captured_max``."""
-    w = Window.partitionBy(*keys)
+    w = _whole_group(keys)
     return (demand
             .withColumn("captured_max", F.max("captured_at").over(w))
             .withColumn("as_of", F.to_date("captured_max")))
@@ -54,8 +60,11 @@ def usable_point() -> F.Column:
 
 def trailing_window(days: int = 0, months: int = 0) -> F.Column:
     """Points of the window ``[as_of - months - days, as_of]``."""
-    cutoff = F.date_sub(F.add_months(F.col("as_of"), -months), days)
-    return usable_point() & (F.col("day") >= cutoff) & (F.col("day") <= F.col("as_of"))
+    return usable_point() & (F.col("day") >= _cutoff(days, months)) & (F.col("day") <= F.col("as_of"))
+
+
+def _cutoff(days: int = 0, months: int = 0) -> F.Column:
+    return F.date_sub(F.add_months(F.col("as_of"), -months), days)
 
 
 def score_points(points: DataFrame, keys, span: int = DEFAULT_SPAN) -> DataFrame:
@@ -72,13 +81,11 @@ def score_points(points: DataFrame, keys, span: int = DEFAULT_SPAN) -> DataFrame
     in_week = trailing_window(days=WEEK_DAYS)
     is_zero = F.col("searches") == 0
 
-    ordered = (Window.partitionBy(*keys)
-               .orderBy(F.when(F.col("_in_half"), 0).otherwise(1), "day", "point_pos"))
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = Window.partitionBy(*keys).orderBy("day", "point_pos").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (points
               .withColumn("_in_half", in_half)
-              .withColumn("_rank", F.row_number().over(ordered))
-              .withColumn("_n_half", F.sum(F.col("_in_half").cast("int")).over(whole)))
+              .withColumn("_rank", F.count_if("_in_half").over(so_far))
+              .withColumn("_n_half", F.count_if("_in_half").over(_whole_group(keys))))
     weight = (F.pow(F.lit(1.0 - a), (F.col("_n_half") - F.col("_rank")).cast("double"))
               * F.when(F.col("_rank") == 1, F.lit(1.0)).otherwise(F.lit(a)))
     carried = [] if "as_of" in keys else [F.max("as_of").alias("as_of")]
@@ -93,9 +100,14 @@ def score_points(points: DataFrame, keys, span: int = DEFAULT_SPAN) -> DataFrame
         F.count_if(F.col("_in_half")).alias("half_points"),
         F.sum(F.when(F.col("_in_half"), F.col("searches") * weight)).alias("_ewma"),
     )
+    return _rated(agg)
+
+
+def _rated(counted: DataFrame) -> DataFrame:
+    """Shares, ``dormant`` and ``rating`` from the window counts and the mean ``_ewma``."""
     week_share = F.coalesce(F.try_divide(F.col("week_zeros").cast("double"), F.col("week_points")), F.lit(0.0))
     quarter_share = F.coalesce(F.try_divide(F.col("quarter_zeros").cast("double"), F.col("quarter_points")), F.lit(0.0))
-    return (agg
+    return (counted
             .withColumn("week_zero_share", week_share)
             .withColumn("quarter_zero_share", quarter_share)
             .withColumn("dormant", (F.col("quarter_zero_share") > QUARTER_ZERO_SHARE)
@@ -147,10 +159,12 @@ def ewma_series(demand: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
     place = F.row_number().over(ordered) - 1
     pts = pts.withColumns({"_first": place == 0, "_block": F.floor(place / block), "_left": (block - 1 - place % block).cast("double")})
     pts = pts.withColumn("_term", F.col("searches") * F.when(F.col("_first"), 1.0).otherwise(a) * F.pow(decay, "_left"))
+    # The sums within blocks come first: the sums over blocks can use their order, so the points are sorted once less.
+    own = F.sum("_term").over(Window.partitionBy(*CHART, "_block").orderBy("day", "point_pos").rowsBetween(Window.unboundedPreceding, 0))
     blocks = Window.partitionBy(*CHART).orderBy("_block")
     before = F.coalesce(F.sum("_term").over(blocks.rangeBetween(-1, -1)), F.lit(0.0))
-    own = F.sum("_term").over(Window.partitionBy(*CHART, "_block").orderBy("day", "point_pos").rowsBetween(Window.unboundedPreceding, 0))
-    return (pts.withColumn("ewma", own / F.pow(decay, "_left") + before * F.pow(decay, F.lit(float(block)) - F.col("_left")))
+    return (pts.withColumn("_own", own).withColumn("_before", before)
+            .withColumn("ewma", F.col("_own") / F.pow(decay, "_left") + F.col("_before") * F.pow(decay, F.lit(float(block)) - F.col("_left")))
             .select(*CHART, "point_pos", "day", "searches", "ewma"))
 
 
@@ -174,8 +188,10 @@ def search_distribution(demand: DataFrame, months: int = QUARTER_MONTHS) -> Data
 
 
 def in_stock_demand(demand: DataFrame, usable_offers: DataFrame) -> DataFrame:
-    """Demand rows of charts whose run and part have a usable offer."""
-    keys = usable_offers.select(*CHART)
+    """Demand rows of charts whose run and part have a usable offer.
+
+    The keys are few beside the points, so each task looks them up in a hash table and does not sort its points."""
+    keys = usable_offers.select(*CHART).hint("shuffle_hash")
     return demand.join(keys, CHART, "left_semi")
 
 
@@ -189,30 +205,24 @@ def score_history(demand: DataFrame, first_month_end: str = "2024-01-31",
                   last_month_end: str = "2024-12-31", span: int = DEFAULT_SPAN) -> DataFrame:
     """Rating of each chart as of every month end up to its capture date.
 
-    Each usable point is copied to the month ends whose six-month window holds
-    it (at most seven). The chart's first row also yields one empty marker per
-    month end, so months without points appear with a null rating. Points and
-    markers come from one explode, so the rows keep the chart partitioning of
-    the capture-date window and scoring adds no second shuffle.
+    The usable points of a chart are gathered in one sorted array, from which every month
+    end takes its six months. So no point is copied, shuffled or sorted again for
+    each month end whose window holds it. A month end without points has a null rating.
     """
-    months = month_ends(first_month_end, last_month_end)
-    w = Window.partitionBy(*CHART)
-    pts = (with_chart_as_of(demand.select(*CHART, "point_pos", "day", "searches", "captured_at"))
-           .withColumn("_first", F.col("point_pos") == F.min("point_pos").over(w)))
-    chart_as_of = F.col("as_of")
-    usable = usable_point()
-    as_point = F.transform(
-        F.filter(months, lambda m: usable & (m >= F.col("day")) & (m <= chart_as_of)
-                 & (F.add_months(m, -HALF_YEAR_MONTHS) <= F.col("day"))),
-        lambda m: F.struct(m.alias("m"), F.lit(False).alias("marker")))
-    as_marker = F.transform(
-        F.filter(months, lambda m: F.col("_first") & (m <= chart_as_of)),
-        lambda m: F.struct(m.alias("m"), F.lit(True).alias("marker")))
-    copies = (pts.select(*CHART, "day", "point_pos", "searches",
-                         F.explode(F.concat(as_point, as_marker)).alias("_c"))
-              .select(*CHART, F.col("_c.m").alias("as_of"),
-                      F.when(~F.col("_c.marker"), F.col("day")).alias("day"),
-                      F.when(~F.col("_c.marker"), F.col("point_pos")).alias("point_pos"),
-                      F.when(~F.col("_c.marker"), F.col("searches")).alias("searches")))
-    scored = score_points(copies, [*CHART, "as_of"], span)
-    return scored.select(*CHART, "as_of", "dormant", "rating")
+    a = alpha(span)
+    points = F.collect_list(F.when(usable_point(), F.struct("day", "point_pos", "searches")))
+    charts = demand.groupBy(*CHART).agg(F.to_date(F.max("captured_at")).alias("_captured"), F.sort_array(points).alias("_points"))
+    months = F.filter(month_ends(first_month_end, last_month_end), lambda m: m <= F.col("_captured"))
+    dated = (charts.select(*CHART, "_points", F.explode(months).alias("as_of"))
+             .withColumns({"_half": _cutoff(months=HALF_YEAR_MONTHS), "_quarter": _cutoff(months=QUARTER_MONTHS), "_week": _cutoff(days=WEEK_DAYS)})
+             .withColumn("_points", F.filter("_points", lambda p: (p["day"] >= F.col("_half")) & (p["day"] <= F.col("as_of")))))
+
+    def count(since, zeros=False):
+        return F.size(F.filter("_points", lambda p: (p["day"] >= F.col(since)) & (p["searches"] == 0 if zeros else F.lit(True))))
+
+    mean = F.aggregate("_points", F.lit(None).cast("double"),
+                       lambda y, p: F.coalesce((1.0 - a) * y + a * p["searches"], p["searches"].cast("double")))
+    counted = dated.select(*CHART, "as_of", count("_week").alias("week_points"), count("_week", True).alias("week_zeros"),
+                           count("_quarter").alias("quarter_points"), count("_quarter", True).alias("quarter_zeros"),
+                           F.size("_points").alias("half_points"), mean.alias("_ewma"))
+    return _rated(counted).select(*CHART, "as_of", "dormant", "rating")
