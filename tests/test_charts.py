@@ -28,6 +28,7 @@ def test_month_ends_are_rated_without_copies_of_points(spark):
 @pytest.mark.parametrize("job", [
     "score_history",
     "top_parts_per_manufacturer",
+    "demand_quality_report",
 ])
 def test_tasks_hold_a_number_of_points(spark, monkeypatch, job):
     monkeypatch.setattr(tables, "POINTS_PER_TASK", 1000)
