@@ -29,6 +29,7 @@ def test_month_ends_are_rated_without_copies_of_points(spark):
     "score_history",
     "top_parts_per_manufacturer",
     "demand_quality_report",
+    "rating_change_between_runs",
 ])
 def test_tasks_hold_a_number_of_points(spark, monkeypatch, job):
     monkeypatch.setattr(tables, "POINTS_PER_TASK", 1000)
