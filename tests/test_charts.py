@@ -31,6 +31,7 @@ def test_month_ends_are_rated_without_copies_of_points(spark):
     "demand_quality_report",
     "rating_change_between_runs",
     "append_inventory_csv",
+    "rate_inventory_tables",
 ])
 def test_tasks_hold_a_number_of_points(spark, monkeypatch, job):
     monkeypatch.setattr(tables, "POINTS_PER_TASK", 1000)
