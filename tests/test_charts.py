@@ -33,6 +33,7 @@ def test_month_ends_are_rated_without_copies_of_points(spark):
     "append_inventory_csv",
     "rate_inventory_tables",
     "union_inventory",
+    "update_inventory_store",
 ])
 def test_tasks_hold_a_number_of_points(spark, monkeypatch, job):
     monkeypatch.setattr(tables, "POINTS_PER_TASK", 1000)
