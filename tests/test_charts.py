@@ -35,6 +35,7 @@ def test_month_ends_are_rated_without_copies_of_points(spark):
     "union_inventory",
     "update_inventory_store",
     "part_market_view",
+    "demand_score",
 ])
 def test_tasks_hold_a_number_of_points(spark, monkeypatch, job):
     monkeypatch.setattr(tables, "POINTS_PER_TASK", 1000)
