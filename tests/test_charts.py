@@ -36,6 +36,7 @@ def test_month_ends_are_rated_without_copies_of_points(spark):
     "update_inventory_store",
     "part_market_view",
     "demand_score",
+    "ewma_series",
 ])
 def test_tasks_hold_a_number_of_points(spark, monkeypatch, job):
     monkeypatch.setattr(tables, "POINTS_PER_TASK", 1000)
