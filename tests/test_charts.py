@@ -38,6 +38,7 @@ def test_month_ends_are_rated_without_copies_of_points(spark):
     "demand_score",
     "ewma_series",
     "hot_parts",
+    "hottest_catalog_parts",
 ])
 def test_tasks_hold_a_number_of_points(spark, monkeypatch, job):
     monkeypatch.setattr(tables, "POINTS_PER_TASK", 1000)
