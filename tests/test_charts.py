@@ -41,6 +41,7 @@ def test_month_ends_are_rated_without_copies_of_points(spark):
     "hottest_catalog_parts",
     "hottest_in_stock_parts",
     "hottest_parts",
+    "offers_for_watch_list",
 ])
 def test_tasks_hold_a_number_of_points(spark, monkeypatch, job):
     monkeypatch.setattr(tables, "POINTS_PER_TASK", 1000)
