@@ -1,10 +1,12 @@
 """Pages are read in little memory, however many a task gets at once."""
 
 import datetime as dt
+import gc
 
 import pyarrow as pa
 import pytest
 
+from partpulse.functions.html import Node, parse
 from partpulse.operators import extract as ex
 
 
@@ -19,3 +21,13 @@ def test_pages_are_sent_on_in_portions(monkeypatch, reader, schema):
     found = list(ex._page_reader(reader, schema)(iter([pa.RecordBatch.from_pylist(pages)])))
     assert [b.num_rows for b in found] == [2, 2, 1]
     assert [i for b in found for i in b.column("snap_id").to_pylist()] == [0, 1, 2, 3, 4]
+
+
+def test_a_tree_is_freed_without_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        parse("<div><p>one</p><p>two</p></div>")
+        assert not [o for o in gc.get_objects() if isinstance(o, Node)]
+    finally:
+        gc.enable()
