@@ -12,6 +12,7 @@ from partpulse.operators import extract as ex
 
 @pytest.mark.parametrize("reader, schema", [
     (ex.read_stock_page, ex.STOCK_SCHEMA),
+    (ex.read_listing_page, ex.LISTING_SCHEMA),
 ])
 def test_pages_are_sent_on_in_portions(monkeypatch, reader, schema):
     monkeypatch.setattr(ex, "PORTION_CHARS", 100, raising=False)
