@@ -7,9 +7,11 @@ is the one that would have forecast the weeks before the last one best, over all
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from partpulse.sources.tables import written
+
 #: Days after which a day counts half; None counts all days alike.
 HALF_LIVES = (None, 112, 56, 28, 14, 7)
 #: Weeks before the last one on which the half-life is chosen.
@@ -41,9 +43,11 @@ def forecast_searches(history: DataFrame) -> DataFrame:
     """For every part of a daily history (``part_id``, ``day``, ``searches``) its ``last_day``, and mean daily searches:
 
     ``actual`` of the week that ends then, ``baseline`` of all days before that week, ``predicted`` for that week from the
-    same days, and ``next_week`` for the week to come. Without earlier days ``baseline`` and ``predicted`` are null."""
-    last = history.groupBy("part_id").agg(F.max("day").alias("last_day"))
-    days = history.join(last, "part_id").select("part_id", "last_day", "searches", F.datediff("last_day", "day").alias("back"))
+    same days, and ``next_week`` for the week to come. Without earlier days ``baseline`` and ``predicted`` are null.
+
+    The days are written once, since the choice of the half-life and the forecast both read them."""
+    days = history.where("part_id is not null").select("part_id", "day", "searches", F.max("day").over(Window.partitionBy("part_id")).alias("last_day"))
+    days = written(days.select("part_id", "last_day", "searches", F.datediff("last_day", "day").alias("back")), "forecast-days")
     half_life = best_half_life(days)
     # Days so far back that their weights vanish still have a plain mean.
     forecast = lambda week: F.coalesce(_mean_before(week, half_life), _mean_before(week, None))

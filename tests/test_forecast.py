@@ -39,3 +39,14 @@ def test_growing_searches_are_followed(spark):
 def test_no_history(spark):
     assert forecast_searches(table(spark, [])).count() == 0
     assert best_half_life(table(spark, []).select("part_id", "searches", F.lit(0).alias("back"))) is None
+
+
+def test_history_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(n):
+        seen.add(1)
+        return n
+
+    history = table(spark, [("A", b, b % 5) for b in range(60)]).withColumn("searches", F.udf(count, "long")("searches"))
+    assert forecast_searches(history).count() == 1 and seen.value == 60
