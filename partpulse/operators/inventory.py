@@ -43,8 +43,11 @@ def clean_offers(offers: DataFrame) -> DataFrame:
 
 
 def attach_rating(cleaned: DataFrame, scores: DataFrame) -> DataFrame:
-    """Copy each chart's rating onto every offer of the same run and part."""
-    return (cleaned.join(scores.select(*dm.CHART, "rating"), dm.CHART, "left")
+    """Copy each chart's rating onto every offer of the same run and part.
+
+    Offers take far less room in files than in memory, so Spark may take many of them for few and send
+    them whole to every task. Merging keeps them dealt out."""
+    return (cleaned.join(scores.select(*dm.CHART, "rating").hint("merge"), dm.CHART, "left")
             .select(*OFFER_COLUMNS, "rating"))
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from partpulse import jobs
 from partpulse.operators import demand as dm
+from partpulse.plans import inventory as inventory_plan
 from partpulse.sources import tables
 from tests.conftest import data_dir
 
@@ -54,3 +55,26 @@ def test_tasks_hold_a_number_of_points(spark, monkeypatch, job):
     monkeypatch.setattr(jobs.inventory_plan, "rate_inventory_tables", rated)
     plans.append(plan(getattr(jobs, job)(spark, data_dir("sf0.001"))))
     assert any("RepartitionByExpression" in p for p in plans)
+
+
+def test_offers_of_one_file_are_dealt_to_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "OFFERS_PER_TASK", 100)
+    # Made-up offers.
+    spark.range(1000).selectExpr("'P' part_id", "'run' crawl_id", "cast(id as int) row_pos", "'5' quantity").coalesce(1).write.parquet(str(tmp_path / "offers.parquet"))
+    sizes = tables.read_offers(spark, str(tmp_path)).rdd.glom().map(len).collect()
+    assert sum(sizes) == 1000 and len(sizes) == 10 and max(sizes) < 200
+
+
+@pytest.mark.parametrize("rated", ["rate_inventory_tables"])
+def test_offers_are_not_sent_to_every_task(spark, rated):
+    offers, demand = (tables.read_table(spark, data_dir("sf0.001"), name) for name in ("offers", "demand"))
+    rows = getattr(inventory_plan, rated)(offers, demand).where("rating is not null")
+    assert "BroadcastHashJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [
+    "top_parts_per_manufacturer",
+])
+def test_jobs_drop_copies_of_offers_in_small_tasks(spark, monkeypatch, job):
+    monkeypatch.setattr(tables, "OFFERS_PER_TASK", 10)
+    assert "monotonically_increasing_id" in plan(getattr(jobs, job)(spark, data_dir("sf0.001")))
