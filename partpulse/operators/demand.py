@@ -209,11 +209,19 @@ def score_history(demand: DataFrame, first_month_end: str = "2024-01-31",
     end takes its six months. So no point is copied, shuffled or sorted again for
     each month end whose window holds it. A month end without points has a null rating.
     """
-    a = alpha(span)
     points = F.collect_list(F.when(usable_point(), F.struct("day", "point_pos", "searches")))
     charts = demand.groupBy(*CHART).agg(F.to_date(F.max("captured_at")).alias("_captured"), F.sort_array(points).alias("_points"))
     months = F.filter(month_ends(first_month_end, last_month_end), lambda m: m <= F.col("_captured"))
-    dated = (charts.select(*CHART, "_points", F.explode(months).alias("as_of"))
+    dated = charts.select(*CHART, "_points", F.explode(months).alias("as_of"))
+    return score_arrays(dated, CHART, span).select(*CHART, "as_of", "dormant", "rating")
+
+
+def score_arrays(charts: DataFrame, keep, span: int = DEFAULT_SPAN) -> DataFrame:
+    """Score rows that each have a whole chart: ``as_of`` and its usable points, sorted, in the array ``_points``.
+
+    Output: the columns ``keep`` and ``as_of``, and those of :func:`score_points`."""
+    a = alpha(span)
+    dated = (charts
              .withColumns({"_half": _cutoff(months=HALF_YEAR_MONTHS), "_quarter": _cutoff(months=QUARTER_MONTHS), "_week": _cutoff(days=WEEK_DAYS)})
              .withColumn("_points", F.filter("_points", lambda p: (p["day"] >= F.col("_half")) & (p["day"] <= F.col("as_of")))))
 
@@ -222,7 +230,7 @@ def score_history(demand: DataFrame, first_month_end: str = "2024-01-31",
 
     mean = F.aggregate("_points", F.lit(None).cast("double"),
                        lambda y, p: F.coalesce((1.0 - a) * y + a * p["searches"], p["searches"].cast("double")))
-    counted = dated.select(*CHART, "as_of", count("_week").alias("week_points"), count("_week", True).alias("week_zeros"),
+    counted = dated.select(*keep, "as_of", count("_week").alias("week_points"), count("_week", True).alias("week_zeros"),
                            count("_quarter").alias("quarter_points"), count("_quarter", True).alias("quarter_zeros"),
                            F.size("_points").alias("half_points"), mean.alias("_ewma"))
-    return _rated(counted).select(*CHART, "as_of", "dormant", "rating")
+    return _rated(counted)

@@ -47,21 +47,15 @@ def newest_page_only(rows: DataFrame, keys=dm.CHART) -> DataFrame:
             .where(F.col("_newest.snap_id") == F.col("snap_id")).drop("_newest"))
 
 
-def page_points(chart_pages: DataFrame) -> DataFrame:
-    """Usable points of the newest chart page per run and part, plus one marker
-    row per page so a chart whose points all failed still gets a row. The
-    page's capture date is the ``as_of`` day. Copies of a page are dropped
-    map-side while extracting; the rows come out partitioned by run and part,
-    ready for scoring."""
-    points = (ex.extract_demand_series(chart_pages).where(F.col("error").isNull())
-              .select("snap_id", "seq", *dm.CHART, "point_pos", "day", "searches", "captured_at"))
-    markers = (chart_pages.select("snap_id", "seq", "crawl_id", F.col("subject").alias("part_id"),
-                                  F.lit(None).cast("int").alias("point_pos"),
-                                  F.lit(None).cast("date").alias("day"),
-                                  F.lit(None).cast("bigint").alias("searches"), "captured_at")
-               .dropDuplicates(["snap_id"]))
-    return (newest_page_only(points.unionByName(markers))
-            .withColumn("as_of", F.to_date("captured_at")))
+def page_scores(chart_pages: DataFrame) -> DataFrame:
+    """Rating of the newest chart page (highest seq, then snap_id) of each run and part, as of its capture date.
+
+    A page holds a whole chart and is rated where it is read, so that no points are moved or
+    sorted. A chart whose points all failed has a null rating."""
+    charts = ex.charts_of_pages(chart_pages).withColumn("as_of", F.to_date("captured_at"))
+    rated = dm.score_arrays(charts, ["snap_id", "seq", *dm.CHART])
+    newest = F.max_by(F.struct("as_of", "dormant", "rating"), F.struct("seq", "snap_id"))
+    return rated.groupBy(*dm.CHART).agg(newest.alias("_newest")).select(*dm.CHART, "_newest.*")
 
 
 def newest_pages(pages: DataFrame) -> DataFrame:
@@ -74,8 +68,7 @@ def newest_pages(pages: DataFrame) -> DataFrame:
 
 def page_demand_scores(chart_pages: DataFrame) -> DataFrame:
     """Rating of every captured chart (newest page per run and part)."""
-    return dm.score_points(page_points(chart_pages), dm.CHART).select(
-        *dm.CHART, "as_of", "dormant", "rating")
+    return page_scores(chart_pages)
 
 
 def rate_inventory(snapshots: DataFrame, watch_parts: DataFrame) -> DataFrame:
@@ -90,6 +83,5 @@ def rate_inventory(snapshots: DataFrame, watch_parts: DataFrame) -> DataFrame:
     offers = inv.clean_offers(ex.extract_stock_offers(pages.where(F.col("kind") == "stock")).select(*inv.OFFER_COLUMNS))
     # Charts of the work list are scored without first filtering them to runs
     # with offers: that filter would parse the stock pages a second time, while
-    # scoring a chart is a regex cut and one window.
-    charts = page_points(pages.where(F.col("kind") == "chart"))
-    return inv.attach_rating(offers, dm.score_points(charts, dm.CHART))
+    # a chart is scored from its page alone.
+    return inv.attach_rating(offers, page_scores(pages.where(F.col("kind") == "chart")))

@@ -6,8 +6,10 @@ import pytest
 
 from partpulse import jobs
 from partpulse.operators import demand as dm
+from partpulse.operators import extract as ex
 from partpulse.plans import inventory as inventory_plan
 from partpulse.sources import tables
+from tests import pages
 from tests.conftest import data_dir
 
 
@@ -72,6 +74,19 @@ def test_offers_are_not_sent_to_every_task(spark, rated):
     assert "BroadcastHashJoin" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_pages_are_rated_without_moving_points(spark):
+    # Made-up chart pages: two of one part, the later one stored twice, and one without a payload.
+    def page(i, part, searches):
+        html = pages.chart_page(part, [("2024", "5", str(d), str((d * searches) % 11)) for d in range(1, 30)]) if searches else "none"
+        return i, "run", "chart", part, i, "u", html, dt.datetime(2024, 6, 30, 5)
+    rows = [page(1, "P1", 3), page(2, "P1", 7), page(2, "P1", 7), page(3, "P2", 0)]
+    df = spark.createDataFrame(rows, "snap_id long, crawl_id string, kind string, subject string, seq int, url string, html string, captured_at timestamp")
+    rated = inventory_plan.page_demand_scores(df)
+    want = dm.demand_score(ex.extract_demand_series(df.where("snap_id = 2"))).first().rating
+    assert {r.part_id: r.rating for r in rated.collect()} == {"P1": pytest.approx(want, rel=1e-12), "P2": None}
+    assert "Window" not in plan(rated)
+
+
 @pytest.mark.parametrize("job", [
     "top_parts_per_manufacturer",
 ])
