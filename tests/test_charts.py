@@ -74,6 +74,13 @@ def test_offers_are_not_sent_to_every_task(spark, rated):
     assert "BroadcastHashJoin" not in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_models_are_not_sent_to_every_task(spark, monkeypatch):
+    plans, hottest = [], inventory_plan.hottest
+    monkeypatch.setattr(inventory_plan, "hottest", lambda runs, *args: plans.append(runs._jdf.queryExecution().executedPlan().toString()) or hottest(runs, *args))
+    jobs.hottest_catalog_parts(spark, data_dir("sf0.001"))
+    assert len(plans) == 1 and "BroadcastHashJoin" not in plans[0]
+
+
 def test_pages_are_rated_without_moving_points(spark):
     # Made-up chart pages: two of one part, the later one stored twice, and one without a payload.
     def page(i, part, searches):
