@@ -25,7 +25,7 @@ def rated_runs(offers: DataFrame, demand: DataFrame) -> DataFrame:
     cleaned = inv.clean_offers(offers)
     scores = dm.chart_scores(dm.in_stock_demand(demand, cleaned))
     per_run = cleaned.groupBy(*dm.CHART).agg(F.count(F.lit(1)).alias("offers"))
-    return per_run.join(scores.select(*dm.CHART, "rating", "captured_max"), dm.CHART, "left")
+    return per_run.join(scores.select(*dm.CHART, "rating", "captured_max").hint("merge"), dm.CHART, "left")
 
 
 def hottest(runs: DataFrame, k: int = DEFAULT_K, threshold: float | None = None) -> DataFrame:

@@ -67,7 +67,7 @@ def test_offers_of_one_file_are_dealt_to_tasks(spark, monkeypatch, tmp_path):
     assert sum(sizes) == 1000 and len(sizes) == 10 and max(sizes) < 200
 
 
-@pytest.mark.parametrize("rated", ["rate_inventory_tables"])
+@pytest.mark.parametrize("rated", ["rate_inventory_tables", "rated_runs"])
 def test_offers_are_not_sent_to_every_task(spark, rated):
     offers, demand = (tables.read_table(spark, data_dir("sf0.001"), name) for name in ("offers", "demand"))
     rows = getattr(inventory_plan, rated)(offers, demand).where("rating is not null")
@@ -96,6 +96,7 @@ def test_pages_are_rated_without_moving_points(spark):
 
 @pytest.mark.parametrize("job", [
     "top_parts_per_manufacturer",
+    "hottest_parts",
 ])
 def test_jobs_drop_copies_of_offers_in_small_tasks(spark, monkeypatch, job):
     monkeypatch.setattr(tables, "OFFERS_PER_TASK", 10)
