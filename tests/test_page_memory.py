@@ -6,8 +6,10 @@ import gc
 import pyarrow as pa
 import pytest
 
+from partpulse import jobs
 from partpulse.functions.html import Node, parse
 from partpulse.operators import extract as ex
+from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("reader, schema", [
@@ -32,3 +34,16 @@ def test_a_tree_is_freed_without_the_garbage_collector():
         assert not [o for o in gc.get_objects() if isinstance(o, Node)]
     finally:
         gc.enable()
+
+
+def test_pages_reach_python_in_small_batches(spark):
+    jobs.extract_listing_rows(spark, data_dir("sf0.001"))
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"size": [b.nbytes]})
+
+    # Made-up pages of 100,000 characters.
+    pages = spark.range(0, 300, 1, 1).selectExpr("repeat(char(65 + id % 26), 100000) html")
+    found = [r["size"] for r in pages.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 30_000_000 and max(found) < 6_000_000
