@@ -228,8 +228,10 @@ def score_arrays(charts: DataFrame, keep, span: int = DEFAULT_SPAN) -> DataFrame
     def count(since, zeros=False):
         return F.size(F.filter("_points", lambda p: (p["day"] >= F.col(since)) & (p["searches"] == 0 if zeros else F.lit(True))))
 
-    mean = F.aggregate("_points", F.lit(None).cast("double"),
-                       lambda y, p: F.coalesce((1.0 - a) * y + a * p["searches"], p["searches"].cast("double")))
+    # The closed form in the order of score_points, so that both give the same last digits.
+    terms = F.transform("_points", lambda p, i: p["searches"] * (F.pow(F.lit(1.0 - a), (F.size("_points") - 1 - i).cast("double"))
+                                                                 * F.when(i == 0, F.lit(1.0)).otherwise(F.lit(a))))
+    mean = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
     counted = dated.select(*keep, "as_of", count("_week").alias("week_points"), count("_week", True).alias("week_zeros"),
                            count("_quarter").alias("quarter_points"), count("_quarter", True).alias("quarter_zeros"),
                            F.size("_points").alias("half_points"), mean.alias("_ewma"))
