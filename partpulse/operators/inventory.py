@@ -51,10 +51,17 @@ def attach_rating(cleaned: DataFrame, scores: DataFrame) -> DataFrame:
             .select(*OFFER_COLUMNS, "rating"))
 
 
+def in_stock_scores(cleaned: DataFrame, demand: DataFrame, span: int = dm.DEFAULT_SPAN) -> DataFrame:
+    """Scores of the charts whose run and part have a usable offer.
+
+    Offers are looked up for scored charts, not for their points: Spark would look them up before it deals
+    the points to tasks, and so move all points twice, the first time in tasks of any size."""
+    return dm.in_stock_demand(dm.chart_scores(demand, span), cleaned)
+
+
 def rate_offers(cleaned: DataFrame, demand: DataFrame, span: int = dm.DEFAULT_SPAN) -> DataFrame:
-    """Rated offers: only charts of parts with a usable offer are scored."""
-    in_stock = dm.in_stock_demand(demand, cleaned)
-    return attach_rating(cleaned, dm.chart_scores(in_stock, span))
+    """Rated offers: only ratings of charts of parts with a usable offer are used."""
+    return attach_rating(cleaned, in_stock_scores(cleaned, demand, span))
 
 
 def latest_run_per_part(runs: DataFrame) -> DataFrame:

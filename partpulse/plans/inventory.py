@@ -23,7 +23,7 @@ def rate_inventory_tables(offers: DataFrame, demand: DataFrame) -> DataFrame:
 def rated_runs(offers: DataFrame, demand: DataFrame) -> DataFrame:
     """One row per rated (run, part): rating, offer count, chart capture time."""
     cleaned = inv.clean_offers(offers)
-    scores = dm.chart_scores(dm.in_stock_demand(demand, cleaned))
+    scores = inv.in_stock_scores(cleaned, demand)
     per_run = cleaned.groupBy(*dm.CHART).agg(F.count(F.lit(1)).alias("offers"))
     return per_run.join(scores.select(*dm.CHART, "rating", "captured_max").hint("merge"), dm.CHART, "left")
 

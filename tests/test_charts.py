@@ -103,3 +103,17 @@ def test_pages_are_rated_without_moving_points(spark):
 def test_jobs_drop_copies_of_offers_in_small_tasks(spark, monkeypatch, job):
     monkeypatch.setattr(tables, "OFFERS_PER_TASK", 10)
     assert "monotonically_increasing_id" in plan(getattr(jobs, job)(spark, data_dir("sf0.001")))
+
+
+@pytest.mark.parametrize("job", [
+    "hottest_in_stock_parts",
+])
+def test_points_are_dealt_to_tasks_before_offers_are_looked_up(spark, monkeypatch, job):
+    monkeypatch.setattr(tables, "POINTS_PER_TASK", 1000)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for offers too many to send to every task
+    try:
+        optimized = getattr(jobs, job)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert 0 < optimized.index("Join LeftSemi") < optimized.index("RepartitionByExpression")
